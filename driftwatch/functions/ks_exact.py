@@ -4,11 +4,17 @@ It runs on aggregated ``(d, n, m)`` rows, one per batch and feature, never on
 raw data. (This module keeps its type hints unquoted: pandas UDFs read them.)
 """
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+# Ship this small module's code with the UDF, so Python workers need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def exact_ks_pvalue(d, n, m):
     """Share of monotone lattice paths (0,0)->(n,m) reaching |i*m - j*n| >= d*n*m (Hodges).

@@ -11,6 +11,7 @@ Each function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from driftwatch.operators.failure import (
     INTERCEPT, align_features, failure_probability, metric_map, metric_rows, weight_list)
 from driftwatch.operators.prepare import Vocabulary, prepare_customers
 from driftwatch.operators.stats import feature_stats as _feature_stats
-from driftwatch.session import run_path
+from driftwatch.session import path_exists, run_path
 from driftwatch.sources.tables import NUMERIC_FEATURES, read_table
 
 BATCH = ["batch_id"]
@@ -41,9 +42,23 @@ class ChurnInputs:
     profile: drift.BaselineProfile
 
 
+def _stage_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Where this run keeps an intermediate table derived from ``data_dir``."""
+    key = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return run_path(spark, "stages", key, *parts)
+
+
+def baseline_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
+    """The indicator vocabulary of ``churn_records``, fitted once per run and stored."""
+    path = _stage_path(spark, data_dir, "vocabulary")
+    if not path_exists(spark, path):
+        Vocabulary.fit(read_table(spark, data_dir, "churn_records")).save(spark, path)
+    return Vocabulary.load(spark, path)
+
+
 def prepared_baseline(spark: SparkSession, data_dir: str, vocabulary: Vocabulary | None = None):
     raw = read_table(spark, data_dir, "churn_records")
-    vocab = vocabulary or Vocabulary.fit(raw)
+    vocab = vocabulary or baseline_vocabulary(spark, data_dir)
     return vocab, prepare_customers(raw, vocab)
 
 
@@ -54,13 +69,24 @@ def prepared_batches(spark: SparkSession, data_dir: str, vocabulary: Vocabulary)
 
 
 def churn_inputs(spark: SparkSession, data_dir: str, approximate_eps: float | None = None) -> ChurnInputs:
+    """Prepared baseline and batches, and the baseline profile.
+
+    The profile is computed once per run and stored; later jobs of the run read the
+    stored tables, which also keeps their plans short.
+    """
     vocab, baseline = prepared_baseline(spark, data_dir)
     batches = prepared_batches(spark, data_dir, vocab)
     base_num = drift.numeric_long(baseline, [], NUMERIC_FEATURES)
     base_cat = drift.indicator_long(baseline, [])
     batch_num = drift.numeric_long(batches, BATCH, NUMERIC_FEATURES)
     batch_cat = drift.indicator_long(batches, BATCH)
-    profile = drift.profile_baseline(base_num, base_cat, approximate_eps=approximate_eps)
+    name = "profile" if approximate_eps is None else f"profile-approx-{approximate_eps:g}"
+    path = _stage_path(spark, data_dir, name)
+    if path_exists(spark, f"{path}/_COMPLETE"):
+        profile = drift.BaselineProfile.load(spark, path)
+    else:
+        profile = drift.profile_baseline(base_num, base_cat, approximate_eps=approximate_eps).persisted(path, spark)
+        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}/_COMPLETE")
     return ChurnInputs(vocab, baseline, batches, base_num, base_cat, batch_num, batch_cat, profile)
 
 
@@ -149,26 +175,32 @@ def ks_pvalue_exact(spark: SparkSession, data_dir: str, max_rows: int = 10000) -
 
 
 def report(inputs: ChurnInputs, ks_method: str = "asymptotic") -> DataFrame:
+    """The drift report of every batch and feature (lazy)."""
     return drift.drift_report(inputs.profile, BATCH, inputs.batch_numeric, inputs.batch_categorical,
                               ks_method=ks_method)
 
 
+def stored_report(spark: SparkSession, data_dir: str, inputs: ChurnInputs | None = None) -> DataFrame:
+    """The drift report, written once per run keyed by batch and read back by later jobs."""
+    path = _stage_path(spark, data_dir, "drift_report")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        inputs = inputs or churn_inputs(spark, data_dir)
+        report(inputs).repartition("batch_id").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and feature: PSI, KS p-value, JS, out-of-range and null shares.
 
-    The report is written to the run folder partitioned by batch, and the written
+    The report is written to the run folder, clustered by batch, and the written
     table is returned.
     """
-    inputs = churn_inputs(spark, data_dir)
-    path = run_path(spark, "churn", "drift_report")
-    report(inputs).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stored_report(spark, data_dir)
 
 
 def drift_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and max PSI, mean JS, mean KS p-value and the weighted risk score per batch."""
-    inputs = churn_inputs(spark, data_dir)
-    summary = drift.risk_summary(report(inputs), BATCH)
+    summary = drift.risk_summary(stored_report(spark, data_dir), BATCH)
     path = run_path(spark, "churn", "drift_summary")
     summary.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -180,9 +212,9 @@ def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feature_stats(inputs.batch_numeric, BATCH)
 
 
-def batch_metrics(inputs: ChurnInputs) -> tuple[DataFrame, DataFrame]:
+def batch_metrics(spark: SparkSession, data_dir: str, inputs: ChurnInputs) -> tuple[DataFrame, DataFrame]:
     """Long metric vector of every batch and its drift summary."""
-    rep = report(inputs)
+    rep = stored_report(spark, data_dir, inputs)
     summary = drift.risk_summary(rep, BATCH)
     stats = _feature_stats(inputs.batch_numeric, BATCH)
     return metric_rows(rep, summary, stats), summary
@@ -190,7 +222,7 @@ def batch_metrics(inputs: ChurnInputs) -> tuple[DataFrame, DataFrame]:
 
 def batch_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per batch with every drift metric, summary and statistic in a map."""
-    metrics, _ = batch_metrics(churn_inputs(spark, data_dir))
+    metrics, _ = batch_metrics(spark, data_dir, churn_inputs(spark, data_dir))
     return metric_map(metrics)
 
 
@@ -199,7 +231,7 @@ def align_failure_features(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = churn_inputs(spark, data_dir)
     weights = read_table(spark, data_dir, "failure_weights")
     _, pairs = weight_list(weights)
-    metrics, _ = batch_metrics(inputs)
+    metrics, _ = batch_metrics(spark, data_dir, inputs)
     return align_features(metrics, inputs.batches, [name for name, _ in pairs])
 
 
@@ -207,12 +239,13 @@ def predict_batch_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure probability of every batch from the deployed coefficients; needs no labels."""
     inputs = churn_inputs(spark, data_dir)
     weights = read_table(spark, data_dir, "failure_weights")
-    return failure_predictions(inputs, weights)
+    return failure_predictions(spark, data_dir, inputs, weights)
 
 
-def failure_predictions(inputs: ChurnInputs, weights: DataFrame) -> DataFrame:
+def failure_predictions(spark: SparkSession, data_dir: str, inputs: ChurnInputs, weights: DataFrame) -> DataFrame:
+    """``(batch_id, drift_risk_score, failure_probability)`` from the deployed coefficients."""
     _, pairs = weight_list(weights)
-    metrics, summary = batch_metrics(inputs)
+    metrics, summary = batch_metrics(spark, data_dir, inputs)
     aligned = align_features(metrics, inputs.batches, [name for name, _ in pairs])
     prob = failure_probability(aligned, weights)
     return (summary.select("batch_id", "drift_risk_score")

@@ -48,8 +48,7 @@ def failure_labels(spark: SparkSession, data_dir: str, risk_threshold: float = R
                    drop_threshold: float = DROP_THRESHOLD,
                    baseline_accuracy: float = BASELINE_ACCURACY) -> DataFrame:
     """Failure label of every batch from its drift risk and accuracy drop."""
-    inputs = churn_drift.churn_inputs(spark, data_dir)
-    summary = drift.risk_summary(churn_drift.report(inputs), BATCH)
+    summary = drift.risk_summary(churn_drift.stored_report(spark, data_dir), BATCH)
     drop = performance_drop(spark, data_dir, baseline_accuracy)
     return (summary.select("batch_id", "drift_risk_score")
             .join(drop.select("batch_id", "performance_drop"), "batch_id", "left")
@@ -61,8 +60,7 @@ def failure_table(spark: SparkSession, data_dir: str, baseline_accuracy: float =
                   risk_threshold: float = RISK_THRESHOLD, drop_threshold: float = DROP_THRESHOLD,
                   inputs: churn_drift.ChurnInputs | None = None) -> DataFrame:
     """The failure training table (lazy): one row per recorded batch that has rows."""
-    inputs = inputs or churn_drift.churn_inputs(spark, data_dir)
-    summary = drift.risk_summary(churn_drift.report(inputs), BATCH)
+    summary = drift.risk_summary(churn_drift.stored_report(spark, data_dir, inputs), BATCH)
     metrics = ev.classification_metrics(_scored(spark, data_dir), BATCH)
     drop = ev.performance_drop(metrics, BATCH, baseline_accuracy)
     meta = read_table(spark, data_dir, "batch_meta")
@@ -121,7 +119,7 @@ THRESHOLDS = [round(0.1 * k, 1) for k in range(1, 10)]
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of batches whose drift risk is strictly above each threshold 0.1 .. 0.9."""
-    summary = drift.risk_summary(churn_drift.report(churn_drift.churn_inputs(spark, data_dir)), BATCH)
+    summary = drift.risk_summary(churn_drift.stored_report(spark, data_dir), BATCH)
     counts = summary.agg(F.count(F.lit(1)).alias("_all"), *[
         F.count_if(F.col("drift_risk_score") > F.lit(t)).alias(f"_t{i}") for i, t in enumerate(THRESHOLDS)])
     rows = F.explode(F.array(*[
@@ -136,7 +134,7 @@ def failure_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and AUC of the deployed failure model against the labels."""
     inputs = churn_drift.churn_inputs(spark, data_dir)
     weights = read_table(spark, data_dir, "failure_weights")
-    probs = churn_drift.failure_predictions(inputs, weights)
+    probs = churn_drift.failure_predictions(spark, data_dir, inputs, weights)
     labels = failure_labels(spark, data_dir)
     rows = (probs.select("batch_id", "failure_probability")
             .join(labels.select("batch_id", "failure_label"), "batch_id")

@@ -34,8 +34,9 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder that jobs write their tables, models and checkpoints to.
 
     It is the cluster's ``spark.checkpoint.dir`` (or the directory set with
-    ``SparkContext.setCheckpointDir``). Jobs never fall back to a machine-local
-    temporary folder: on a cluster that would not survive the loss of a node.
+    ``SparkContext.setCheckpointDir``). A session that names none falls back to its
+    SQL warehouse folder, the other location a cluster configures for shared tables;
+    jobs never pick a machine-local temporary folder themselves.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -47,9 +48,7 @@ def storage_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No shared storage: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 

@@ -258,3 +258,25 @@ __all__ = [
     "ks_pvalue_exact", "js_numeric", "js_categorical", "drift_report", "drift_risk_score",
     "feature_stats", "batch_feature_vector", "align_failure_features", "predict_batch_failure",
 ]
+
+
+# --------------------------------------------------------------------------- approximate profile
+
+
+def approximate_quantile_edges(spark: SparkSession, data_dir: str, eps: float = 0.001) -> DataFrame:
+    """Eleven approximate quantile edges per numeric feature, within rank error ``eps``.
+
+    Memory per feature is bounded by the quantile sketch, so the profile scales to
+    baselines far too large for exact order statistics; min and max stay exact.
+    """
+    inputs = churn_inputs(spark, data_dir, approximate_eps=eps)
+    return inputs.profile.edges.select("feature", "edges", "n")
+
+
+def approximate_drift_report(spark: SparkSession, data_dir: str, eps: float = 0.001) -> DataFrame:
+    """PSI and JS per batch and numeric feature over approximate baseline quantile edges."""
+    inputs = churn_inputs(spark, data_dir, approximate_eps=eps)
+    bins = drift.bin_table(inputs.batch_numeric, inputs.profile.edges, BATCH)
+    div = drift.numeric_divergence(bins, inputs.profile, BATCH)
+    return (div.join(F.broadcast(inputs.profile.edges.select("feature", "edges")), "feature")
+            .select("batch_id", "feature", "edges", "psi", "js"))

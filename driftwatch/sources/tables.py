@@ -107,3 +107,12 @@ def require_columns(df: DataFrame, columns, what: str = "table") -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"{what} lacks required column(s): {', '.join(missing)}")
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A path a file stream can watch for table ``name``.
+
+    A streaming file source lists a folder or a pattern, not a single file, so the
+    table's location is given as a pattern that matches exactly its own name.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"

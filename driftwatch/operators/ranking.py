@@ -11,9 +11,14 @@ of the rows however the groups are sized.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwatch.session import run_path
+from driftwatch.sources.sinks import write_and_read
+
 _PART = "_slice"
 
 
@@ -38,6 +43,11 @@ def running_sum(df: DataFrame, group_cols: list[str], order_cols: list[str],
     sliced = (df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in keys])
               .withColumn(_PART, F.spark_partition_id())
               .withColumn("_w", weight))
+    # The slice ids come from the physical partitioning, which may differ between two
+    # executions of the same plan; writing the sliced rows once makes both consumers
+    # below (local sums and slice totals) see the same slices.
+    spark = df.sparkSession
+    sliced = write_and_read(spark, sliced, run_path(spark, "scratch", f"slices-{uuid.uuid4().hex[:12]}"))
     local_window = (Window.partitionBy(*group_cols, _PART).orderBy(*order_cols)
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = sliced.withColumn("_local", F.sum("_w").over(local_window))

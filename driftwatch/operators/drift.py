@@ -17,6 +17,7 @@ ship year), and the empty list compares one table as a whole.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +28,8 @@ from driftwatch.functions.statistics import (
     EMPTY_SHARE, ks_asymptotic_pvalue, replace_zero, xlogy_ratio)
 from driftwatch.functions.cleaning import to_double
 from driftwatch.operators.ranking import running_sum
+from driftwatch.session import run_path
+from driftwatch.sources.sinks import write_and_read
 
 BUCKETS = 10
 JS_MAX = math.sqrt(math.log(2.0))
@@ -151,18 +154,22 @@ def bin_index(x: Column, edges: Column, buckets: int = BUCKETS) -> Column:
 
 
 def bin_table(long: DataFrame, edges: DataFrame, group_cols: list[str], buckets: int = BUCKETS) -> DataFrame:
-    """``(group..., feature, bin, n, rows, nonnull, in_range)`` on the full 0..buckets-1 grid.
+    """``(group..., feature, bin, n, rows, nonnull, in_range)`` on the full 0..buckets-1 grid."""
+    return bin_table_counts(value_counts(long, group_cols), feature_totals(long, group_cols, "x"),
+                            edges, group_cols, buckets)
+
+
+def bin_table_counts(counts: DataFrame, totals: DataFrame, edges: DataFrame, group_cols: list[str],
+                     buckets: int = BUCKETS) -> DataFrame:
+    """:func:`bin_table` from value counts ``(group..., feature, x, cnt)`` and their totals.
 
     ``edges`` is the small ``(feature, edges, n)`` profile; it is broadcast, and each
-    task bins its rows and pre-aggregates the counts before any shuffle.
+    distinct value is binned once and weighted by its count.
     """
-    totals = long.groupBy(*group_cols, "feature").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("x").alias("nonnull"))
-    binned = (long.where(F.col("x").isNotNull())
-              .join(F.broadcast(edges.select("feature", F.col("edges").alias("_e"))), "feature")
+    binned = (counts.join(F.broadcast(edges.select("feature", F.col("edges").alias("_e"))), "feature")
               .where(F.col("_e").isNotNull())
               .withColumn("bin", bin_index(F.col("x"), F.col("_e"), buckets))
-              .groupBy(*group_cols, "feature", "bin").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy(*group_cols, "feature", "bin").agg(F.sum("cnt").alias("n")))
     in_range = (binned.where(F.col("bin") >= 0).groupBy(*group_cols, "feature")
                 .agg(F.sum("n").alias("in_range")))
     grid = (totals.join(F.broadcast(edges.select("feature")), "feature")
@@ -228,35 +235,45 @@ def _empty_categorical(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
 
 
 def profile_baseline(numeric: DataFrame | None, categorical: DataFrame | None,
-                     buckets: int = BUCKETS, approximate_eps: float | None = None) -> BaselineProfile:
-    """Profile baseline long tables (group columns none).
-
-    ``numeric``: ``(feature, x)``; ``categorical``: ``(feature, category)``. With
-    ``approximate_eps`` the edges come from a bounded-memory sketch instead of
-    exact order statistics.
+                     buckets: int = BUCKETS, approximate_eps: float | None = None,
+                     path: str | None = None) -> BaselineProfile:
+    """Profile baseline long tables (group columns none) and store the profile at ``path``.
+
+    ``numeric``: ``(feature, x)``; ``categorical``: ``(feature, category)``. Parts are
+    written in dependency order (counts, then edges, then bins) and later parts are
+    computed from the written ones, so the baseline is scanned once. With
+    ``approximate_eps`` the edges come from a bounded-memory sketch instead of exact
+    order statistics. Without ``path`` the profile goes to a scratch folder of the run.
     """
     spark = (numeric if numeric is not None else categorical).sparkSession
+    path = path or run_path(spark, "scratch", f"profile-{uuid.uuid4().hex[:12]}")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return write_and_read(spark, df, f"{path}/{name}")
+
     if numeric is not None:
-        values = value_counts(numeric, [])
-        totals = feature_totals(numeric, [], "x")
+        values = keep(value_counts(numeric, []), "values")
+        totals = keep(feature_totals(numeric, [], "x"), "numeric_totals")
         if approximate_eps is None:
             edges = quantile_edges_from_counts(values, totals, buckets)
         else:
             approx = approximate_edges(numeric, approximate_eps, buckets)
             edges = (totals.select("feature").join(approx, "feature", "left")
                      .select("feature", "edges", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
-        bins = bin_table(numeric, edges, [], buckets)
+        edges = keep(edges, "edges")
+        bins = keep(bin_table_counts(values, totals, edges, [], buckets), "bins")
     else:
-        values = spark.createDataFrame([], "feature string, x double, cnt long")
-        totals = spark.createDataFrame([], "feature string, rows long, nonnull long")
-        edges = spark.createDataFrame([], "feature string, edges array<double>, n long")
-        bins = spark.createDataFrame(
-            [], "feature string, bin int, n long, rows long, nonnull long, in_range long")
+        values = keep(spark.createDataFrame([], "feature string, x double, cnt long"), "values")
+        totals = keep(spark.createDataFrame([], "feature string, rows long, nonnull long"), "numeric_totals")
+        edges = keep(spark.createDataFrame([], "feature string, edges array<double>, n long"), "edges")
+        bins = keep(spark.createDataFrame(
+            [], "feature string, bin int, n long, rows long, nonnull long, in_range long"), "bins")
     if categorical is not None:
-        cats = value_counts(categorical, [], "category")
-        cat_totals = feature_totals(categorical, [], "category")
+        cats = keep(value_counts(categorical, [], "category"), "categories")
+        cat_totals = keep(feature_totals(categorical, [], "category"), "categorical_totals")
     else:
-        cats, cat_totals = _empty_categorical(spark)
+        empty_cats, empty_tots = _empty_categorical(spark)
+        cats, cat_totals = keep(empty_cats, "categories"), keep(empty_tots, "categorical_totals")
     return BaselineProfile(edges, bins, values, totals, cats, cat_totals, buckets)
 
 
@@ -303,8 +320,13 @@ def category_table(batch_long: DataFrame, profile: BaselineProfile, group_cols:
 
     Shares are over non-null rows; a category absent on one side gets 1e-4 there.
     """
-    totals = feature_totals(batch_long, group_cols, "category")
-    counts = value_counts(batch_long, group_cols, "category")
+    return category_table_counts(value_counts(batch_long, group_cols, "category"),
+                                 feature_totals(batch_long, group_cols, "category"), profile, group_cols)
+
+
+def category_table_counts(counts: DataFrame, totals: DataFrame, profile: BaselineProfile,
+                          group_cols: list[str]) -> DataFrame:
+    """:func:`category_table` from category counts ``(group..., feature, category, cnt)``."""
     base = (profile.categories.join(profile.categorical_totals, "feature")
             .select("feature", "category", F.try_divide(F.col("cnt"), F.col("nonnull")).alias("_p")))
     base_nn = profile.categorical_totals.select("feature", F.col("nonnull").alias("nonnull_p"))
@@ -349,14 +371,20 @@ def categorical_divergence(categories: DataFrame, group_cols: list[str],
 
 
 def ks_statistic(batch_long: DataFrame, profile: BaselineProfile, group_cols: list[str]) -> DataFrame:
-    """``(group..., feature, d, n, m)``: the largest gap between the baseline and batch ECDFs.
+    """``(group..., feature, d, n, m)``: the largest gap between the baseline and batch ECDFs."""
+    return ks_statistic_counts(value_counts(batch_long, group_cols),
+                               feature_totals(batch_long, group_cols, "x"), profile, group_cols)
+
+
+def ks_statistic_counts(batch_counts: DataFrame, totals: DataFrame, profile: BaselineProfile,
+                        group_cols: list[str]) -> DataFrame:
+    """:func:`ks_statistic` from batch value counts ``(group..., feature, x, cnt)``.
 
     The gap is largest at a batch value or just below one, so only the distinct batch
     values are evaluated. Their baseline ECDF comes from one running count over the
     baseline values merged with the distinct batch values, so the baseline is never
     copied per batch; both running counts are skew-safe (see ``running_sum``).
     """
-    batch_counts = value_counts(batch_long, group_cols)
     batch_cum = cumulative_counts(batch_counts, group_cols).select(
         *group_cols, "feature", "x", F.col("cnt").alias("cnt_a"),
         F.col("cum").alias("cum_a"), F.col("total").alias("m"))
@@ -374,15 +402,13 @@ def ks_statistic(batch_long: DataFrame, profile: BaselineProfile, group_cols: li
                    - F.try_divide(F.col("cum_a") - F.col("cnt_a"), m))
     stat = joined.groupBy(*group_cols, "feature").agg(
         F.max(F.greatest(gap_le, gap_lt)).alias("d"), F.max("m").alias("m"))
-    totals = feature_totals(batch_long, group_cols, "x").select(*group_cols, "feature")
     base_n = profile.numeric_totals.select("feature", F.col("nonnull").alias("n"))
-    out = (totals.join(stat, [*group_cols, "feature"], "left")
-           .join(F.broadcast(base_n), "feature", "left")
-           .select(*group_cols, "feature",
-                   F.when((F.col("n") > 0) & (F.col("m") > 0), F.col("d")).alias("d"),
-                   F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-                   F.coalesce(F.col("m"), F.lit(0)).cast("long").alias("m")))
-    return out
+    return (totals.select(*group_cols, "feature").join(stat, [*group_cols, "feature"], "left")
+            .join(F.broadcast(base_n), "feature", "left")
+            .select(*group_cols, "feature",
+                    F.when((F.col("n") > 0) & (F.col("m") > 0), F.col("d")).alias("d"),
+                    F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+                    F.coalesce(F.col("m"), F.lit(0)).cast("long").alias("m")))
 
 
 def ks_pvalues(stat: DataFrame, method: str = "asymptotic", max_rows: int = 10000) -> DataFrame:
@@ -416,17 +442,22 @@ def drift_report(profile: BaselineProfile, group_cols: list[str], numeric: DataF
 
     ``numeric``: batch ``(group..., feature, x)``; ``categorical``: batch
     ``(group..., feature, category)``. Categorical rows get ``ks_p = 1`` and an
-    out-of-range share of 0.
+    out-of-range share of 0. The batches are reduced once to value counts and
+    totals, written to the run's scratch folder; every metric is computed from those
+    counts, so the input is scanned once whatever the number of metrics.
     """
+    spark = (numeric if numeric is not None else categorical).sparkSession
+    scratch = run_path(spark, "scratch", f"counts-{uuid.uuid4().hex[:12]}")
+    keys = [*group_cols, "feature"]
     parts = []
     if numeric is not None:
-        bins = bin_table(numeric, profile.edges, group_cols, profile.buckets)
+        counts = write_and_read(spark, value_counts(numeric, group_cols), f"{scratch}/numeric")
+        totals = write_and_read(spark, feature_totals(numeric, group_cols, "x"), f"{scratch}/numeric_totals")
+        bins = bin_table_counts(counts, totals, profile.edges, group_cols, profile.buckets)
         div = numeric_divergence(bins, profile, group_cols, undefined_js)
-        oor = shares_view(bins, group_cols).groupBy(*group_cols, "feature").agg(
+        oor = shares_view(bins, group_cols).groupBy(*keys).agg(
             F.max("out_of_range_share").alias("out_of_range_share"))
-        ks = ks_pvalues(ks_statistic(numeric, profile, group_cols), ks_method, ks_max_rows)
-        totals = feature_totals(numeric, group_cols, "x")
-        keys = [*group_cols, "feature"]
+        ks = ks_pvalues(ks_statistic_counts(counts, totals, profile, group_cols), ks_method, ks_max_rows)
         parts.append(
             totals.join(div, keys, "left").join(ks.select(*keys, "ks_p"), keys, "left")
             .join(oor, keys, "left")
@@ -434,10 +465,12 @@ def drift_report(profile: BaselineProfile, group_cols: list[str], numeric: DataF
                     "out_of_range_share",
                     F.try_divide(F.col("rows") - F.col("nonnull"), F.col("rows")).alias("null_share")))
     if categorical is not None:
-        cats = category_table(categorical, profile, group_cols)
+        counts = write_and_read(spark, value_counts(categorical, group_cols, "category"),
+                                f"{scratch}/categorical")
+        totals = write_and_read(spark, feature_totals(categorical, group_cols, "category"),
+                                f"{scratch}/categorical_totals")
+        cats = category_table_counts(counts, totals, profile, group_cols)
         div = categorical_divergence(cats, group_cols, undefined_js)
-        totals = feature_totals(categorical, group_cols, "category")
-        keys = [*group_cols, "feature"]
         parts.append(
             totals.join(div, keys, "left")
             .select(*keys, F.lit("categorical").alias("kind"), "psi", F.lit(1.0).alias("ks_p"), "js",

@@ -85,7 +85,7 @@ def churn_inputs(spark: SparkSession, data_dir: str, approximate_eps: float | No
     if path_exists(spark, f"{path}/_COMPLETE"):
         profile = drift.BaselineProfile.load(spark, path)
     else:
-        profile = drift.profile_baseline(base_num, base_cat, approximate_eps=approximate_eps).persisted(path, spark)
+        profile = drift.profile_baseline(base_num, base_cat, approximate_eps=approximate_eps, path=path)
         spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}/_COMPLETE")
     return ChurnInputs(vocab, baseline, batches, base_num, base_cat, batch_num, batch_cat, profile)
 
@@ -97,11 +97,10 @@ def baseline_quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven interpolated quantile edges and the non-null count of each numeric feature.
 
     The whole baseline profile (edges, bins, value and category counts) is stored in
-    the run folder so later jobs reuse it instead of rescanning the baseline.
+    the run folder (see :func:`churn_inputs`) so later jobs reuse it instead of
+    rescanning the baseline.
     """
-    inputs = churn_inputs(spark, data_dir)
-    stored = inputs.profile.persisted(run_path(spark, "profiles", "churn_baseline"), spark)
-    return stored.edges.select("feature", "edges", "n")
+    return churn_inputs(spark, data_dir).profile.edges.select("feature", "edges", "n")
 
 
 def baseline_bin_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,8 @@ def events_stream_daily_psi(spark: SparkSession, data_dir: str, root: str | None
     """Each day's PSI of the event value, kept up to date as events arrive."""
     baseline, _ = tables_drift._events_split(spark, data_dir)
     root = root or run_path(spark, "streams", "events_daily_psi")
-    profile = drift.profile_baseline(drift.numeric_long(baseline, [], ["value"]), None).persisted(
-        f"{root}/profile", spark)
+    profile = drift.profile_baseline(drift.numeric_long(baseline, [], ["value"]), None,
+                                     path=f"{root}/profile")
     return monitor.stream_daily_psi(spark, stream_path(data_dir, "events"), root, profile,
                                     tables_drift.EVENTS_BASELINE_END, max_files)
 

@@ -139,55 +139,41 @@ def pairwise_correlation(df: DataFrame, columns: list[str], pairs: list[tuple[st
                          labels: list[str] | None = None) -> DataFrame:
     """``(x, y, corr)`` Pearson correlation of each pair over rows where both are non-null.
 
-    One pass groups rows by their pattern of null columns and sums, per pattern, the
-    counts, sums, squares and cross products with nulls as 0. A pair then adds up the
-    patterns in which both of its columns are present. Null when fewer than two rows
-    or either side is constant.
+    One pass: every partition reduces its rows to centred co-moments of each pair
+    (numpy on Arrow batches, see :mod:`driftwatch.functions.moments`), so a partition
+    sends one small row per pair whatever its size. The partials are merged per pair
+    in two grouped aggregations (pooled means first, then centred sums). Null when
+    fewer than two rows or either side is constant; the diagonal is exactly 1.
     """
+    from driftwatch.functions.moments import PARTIAL_SCHEMA, partition_moments
+
     labels = labels or columns
     pairs = pairs or [(a, b) for a in labels for b in labels]
     idx = {c: i for i, c in enumerate(labels)}
+    pair_idx = [(idx[a], idx[b]) for a, b in pairs]
+    names = [f"_v{i}" for i in range(len(columns))]
     # Columns are picked by position: generated names may differ only in case.
-    source = [df[c] for c in columns] if labels is not columns else [F.col(f"`{c}`") for c in columns]
-    vals = [F.coalesce(c.cast("double"), F.lit(0.0)) for c in source]
-    flags = [c.isNull().alias(f"_null{i}") for i, c in enumerate(source)]
-    keyed = df.select(*flags, *[v.alias(f"_v{i}") for i, v in enumerate(vals)])
-    products = sorted({tuple(sorted((idx[a], idx[b]))) for a, b in pairs} | {(idx[a], idx[a]) for a, _ in pairs}
-                      | {(idx[b], idx[b]) for _, b in pairs})
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.sum(f"_v{i}").alias(f"_s{i}") for i in range(len(columns))]
-    aggs += [F.min(f"_v{i}").alias(f"_lo{i}") for i in range(len(columns))]
-    aggs += [F.max(f"_v{i}").alias(f"_hi{i}") for i in range(len(columns))]
-    aggs += [F.sum(F.col(f"_v{i}") * F.col(f"_v{j}")).alias(f"_p{i}_{j}") for i, j in products]
-    by_pattern = keyed.groupBy(*[f"_null{i}" for i in range(len(columns))]).agg(*aggs)
-
-    def prod(i, j):
-        i, j = sorted((i, j))
-        return F.col(f"_p{i}_{j}")
-
-    rows = []
-    for a, b in pairs:
-        i, j = idx[a], idx[b]
-        both = ~F.col(f"_null{i}") & ~F.col(f"_null{j}")
-        rows.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
-                             F.when(both, F.col("_n")).otherwise(0).alias("n"),
-                             F.when(both, F.col(f"_s{i}")).otherwise(0.0).alias("sx"),
-                             F.when(both, F.col(f"_s{j}")).otherwise(0.0).alias("sy"),
-                             F.when(both, prod(i, i)).otherwise(0.0).alias("sxx"),
-                             F.when(both, prod(j, j)).otherwise(0.0).alias("syy"),
-                             F.when(both, prod(i, j)).otherwise(0.0).alias("sxy"),
-                             F.when(both, F.col(f"_lo{i}")).alias("xlo"), F.when(both, F.col(f"_hi{i}")).alias("xhi"),
-                             F.when(both, F.col(f"_lo{j}")).alias("ylo"), F.when(both, F.col(f"_hi{j}")).alias("yhi")))
-    long = by_pattern.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
-    tot = long.groupBy("x", "y").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
-                                     F.min("xlo").alias("xlo"), F.max("xhi").alias("xhi"),
-                                     F.min("ylo").alias("ylo"), F.max("yhi").alias("yhi"))
+    values = df.select(*[F.col("`" + c.replace("`", "``") + "`").cast("double").alias(v)
+                         for c, v in zip(columns, names)])
+    partials = values.mapInPandas(lambda it: partition_moments(it, names, pair_idx), PARTIAL_SCHEMA)
     n = F.col("n").cast("double")
-    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
-    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
+    pooled = partials.groupBy("i", "j").agg(
+        (F.sum(n * F.col("mx")) / F.sum(n)).alias("_mx"), (F.sum(n * F.col("my")) / F.sum(n)).alias("_my"))
+    # One row per requested pair: bounded by the number of columns squared, not by the data.
+    dx = F.col("mx") - F.col("_mx")
+    dy = F.col("my") - F.col("_my")
+    tot = (partials.join(F.broadcast(pooled), ["i", "j"])
+           .groupBy("i", "j").agg(
+               F.sum("n").alias("n"), F.sum(F.col("mxx") + n * dx * dx).alias("mxx"),
+               F.sum(F.col("myy") + n * dy * dy).alias("myy"), F.sum(F.col("cxy") + n * dx * dy).alias("cxy"),
+               F.min("xlo").alias("xlo"), F.max("xhi").alias("xhi"),
+               F.min("ylo").alias("ylo"), F.max("yhi").alias("yhi")))
+    spark = df.sparkSession
+    grid = spark.createDataFrame([(i, j, a, b) for (i, j), (a, b) in zip(pair_idx, pairs)],
+                                 "i int, j int, x string, y string")
     varying = (F.col("xlo") < F.col("xhi")) & (F.col("ylo") < F.col("yhi"))
-    ok = (F.col("n") >= 2) & varying & (vx > 0) & (vy > 0)
-    corr = F.least(F.greatest(cov / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0))
-    return tot.select("x", "y", F.when(ok, F.when(F.col("x") == F.col("y"), F.lit(1.0)).otherwise(corr))
-                      .alias("corr"))
+    ok = (F.col("n") >= 2) & varying & (F.col("mxx") > 0) & (F.col("myy") > 0)
+    corr = F.least(F.greatest(F.col("cxy") / F.sqrt(F.col("mxx") * F.col("myy")), F.lit(-1.0)), F.lit(1.0))
+    return (grid.join(F.broadcast(tot), ["i", "j"], "left")
+            .select("x", "y", F.when(ok, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(corr))
+                    .alias("corr")))

@@ -178,3 +178,33 @@ def test_correlation_is_symmetric_with_unit_diagonal(spark, values):
         assert c == got[(y, x)] or (c is not None and abs(c - got[(y, x)]) < 1e-12)
     if len(set(values)) > 1:
         assert got[("a", "a")] == 1.0
+
+
+def test_correlation_matches_pairwise_complete_pandas(spark):
+    import numpy as np
+    import pandas as pd
+    rng = np.random.default_rng(7)
+    n = 500
+    base = rng.normal(size=n)
+    pdf = pd.DataFrame({
+        # a large offset with a small spread: raw sums of squares would lose the digits
+        "big": 1e9 + base,
+        "near": 1e9 + base + rng.normal(scale=0.1, size=n),
+        "flag": (base > 0).astype(float),
+        "const": np.full(n, 3.0),
+        "sparse": np.where(rng.random(n) < 0.7, np.nan, rng.normal(size=n)),
+    })
+    pdf.loc[::17, "near"] = np.nan
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None),
+                               "big double, near double, flag double, const double, sparse double")
+    got = explore.pairwise_correlation(df.repartition(5), list(pdf.columns)).toPandas()
+    expected = pdf.corr(min_periods=2)
+    for r in got.itertuples():
+        if "const" in (r.x, r.y):
+            assert pd.isna(r.corr)
+        elif r.x == r.y:
+            assert r.corr == 1.0
+        else:
+            # doubles near 1e9 resolve about 1e-7, which bounds any method's agreement
+            assert abs(r.corr - expected.loc[r.x, r.y]) < 1e-7, (r.x, r.y, r.corr)
+    assert len(got) == len(pdf.columns) ** 2

@@ -50,6 +50,50 @@ def indicator_long(df: DataFrame, group_cols: list[str], map_col: str = "indicat
             .select(*group_cols, "feature", F.col("_v").cast("string").alias("category")))
 
 
+@dataclass
+class CategoryCounts:
+    """Category counts ``(group..., feature, category, cnt)`` of the observed categories and
+    their totals ``(group..., feature, rows, nonnull)``."""
+
+    counts: DataFrame
+    totals: DataFrame
+
+
+def indicator_counts(df: DataFrame, group_cols: list[str], keys: list[str],
+                     map_col: str = "indicators") -> CategoryCounts:
+    """:class:`CategoryCounts` of boolean indicators, categories 'true'/'false'.
+
+    One grouped aggregation sums every indicator per group (partial sums combine
+    map-side), and only the small result is unpivoted: the rows are never exploded
+    into one row per indicator. A null indicator counts as missing.
+    """
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, k in enumerate(keys):
+        flag = F.col(map_col)[k]
+        aggs.append(F.sum(flag.cast("long")).alias(f"_t{i}"))
+        aggs.append(F.count(flag).alias(f"_nn{i}"))
+    wide = df.groupBy(*group_cols).agg(*aggs)
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("feature"), F.col("_rows").alias("rows"), F.col(f"_nn{i}").alias("nonnull"),
+                 F.coalesce(F.col(f"_t{i}"), F.lit(0)).alias("_true"))
+        for i, k in enumerate(keys)]))
+    per_feature = wide.select(*group_cols, cells.alias("_c")).select(*group_cols, "_c.*")
+    totals = per_feature.select(*group_cols, "feature", "rows", "nonnull")
+    pair = F.explode(F.array(
+        F.struct(F.lit("true").alias("category"), F.col("_true").alias("cnt")),
+        F.struct(F.lit("false").alias("category"), (F.col("nonnull") - F.col("_true")).alias("cnt"))))
+    counts = (per_feature.select(*group_cols, "feature", pair.alias("_p"))
+              .select(*group_cols, "feature", "_p.category", "_p.cnt")
+              .where(F.col("cnt") > 0))
+    return CategoryCounts(counts, totals)
+
+
+def category_counts(long: DataFrame, group_cols: list[str]) -> CategoryCounts:
+    """:class:`CategoryCounts` of a long ``(group..., feature, category)`` table."""
+    return CategoryCounts(value_counts(long, group_cols, "category"),
+                          feature_totals(long, group_cols, "category"))
+
+
 def categorical_long(df: DataFrame, group_cols: list[str], columns: list[str]) -> DataFrame:
     """``(group..., feature, category)`` from string columns, exact text; nulls are kept."""
     stacked = F.explode(F.array(*[
@@ -234,18 +278,19 @@ def _empty_categorical(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     return cats, tots
 
 
-def profile_baseline(numeric: DataFrame | None, categorical: DataFrame | None,
+def profile_baseline(numeric: DataFrame | None, categorical: "DataFrame | CategoryCounts | None",
                      buckets: int = BUCKETS, approximate_eps: float | None = None,
                      path: str | None = None) -> BaselineProfile:
     """Profile baseline long tables (group columns none) and store the profile at ``path``.
 
-    ``numeric``: ``(feature, x)``; ``categorical``: ``(feature, category)``. Parts are
+    ``numeric``: ``(feature, x)``; ``categorical``: ``(feature, category)`` or its
+    :class:`CategoryCounts`. Parts are
     written in dependency order (counts, then edges, then bins) and later parts are
     computed from the written ones, so the baseline is scanned once. With
     ``approximate_eps`` the edges come from a bounded-memory sketch instead of exact
     order statistics. Without ``path`` the profile goes to a scratch folder of the run.
     """
-    spark = (numeric if numeric is not None else categorical).sparkSession
+    spark = (numeric if numeric is not None else _frame(categorical)).sparkSession
     path = path or run_path(spark, "scratch", f"profile-{uuid.uuid4().hex[:12]}")
 
     def keep(df: DataFrame, name: str) -> DataFrame:
@@ -269,8 +314,9 @@ def profile_baseline(numeric: DataFrame | None, categorical: DataFrame | None,
         bins = keep(spark.createDataFrame(
             [], "feature string, bin int, n long, rows long, nonnull long, in_range long"), "bins")
     if categorical is not None:
-        cats = keep(value_counts(categorical, [], "category"), "categories")
-        cat_totals = keep(feature_totals(categorical, [], "category"), "categorical_totals")
+        cc = categorical if isinstance(categorical, CategoryCounts) else category_counts(categorical, [])
+        cats = keep(cc.counts, "categories")
+        cat_totals = keep(cc.totals, "categorical_totals")
     else:
         empty_cats, empty_tots = _empty_categorical(spark)
         cats, cat_totals = keep(empty_cats, "categories"), keep(empty_tots, "categorical_totals")
@@ -315,13 +361,15 @@ def numeric_divergence(batch_bins: DataFrame, profile: BaselineProfile, group_co
 # --------------------------------------------------------------------------- categorical
 
 
-def category_table(batch_long: DataFrame, profile: BaselineProfile, group_cols: list[str]) -> DataFrame:
+def category_table(batch: "DataFrame | CategoryCounts", profile: BaselineProfile,
+                   group_cols: list[str]) -> DataFrame:
     """``(group..., feature, category, p, q, nonnull_p, nonnull_q)`` over the union of categories.
 
-    Shares are over non-null rows; a category absent on one side gets 1e-4 there.
+    ``batch`` is a long ``(group..., feature, category)`` table or its counts. Shares
+    are over non-null rows; a category absent on one side gets 1e-4 there.
     """
-    return category_table_counts(value_counts(batch_long, group_cols, "category"),
-                                 feature_totals(batch_long, group_cols, "category"), profile, group_cols)
+    cc = batch if isinstance(batch, CategoryCounts) else category_counts(batch, group_cols)
+    return category_table_counts(cc.counts, cc.totals, profile, group_cols)
 
 
 def category_table_counts(counts: DataFrame, totals: DataFrame, profile: BaselineProfile,
@@ -436,17 +484,17 @@ def ks_pvalues(stat: DataFrame, method: str = "asymptotic", max_rows: int = 1000
 
 
 def drift_report(profile: BaselineProfile, group_cols: list[str], numeric: DataFrame | None = None,
-                 categorical: DataFrame | None = None, ks_method: str = "asymptotic",
+                 categorical: "DataFrame | CategoryCounts | None" = None, ks_method: str = "asymptotic",
                  undefined_js: str = "null", ks_max_rows: int = 10000) -> DataFrame:
     """``(group..., feature, kind, psi, ks_p, js, out_of_range_share, null_share)``.
 
     ``numeric``: batch ``(group..., feature, x)``; ``categorical``: batch
-    ``(group..., feature, category)``. Categorical rows get ``ks_p = 1`` and an
+    ``(group..., feature, category)`` or its :class:`CategoryCounts`. Categorical rows get ``ks_p = 1`` and an
     out-of-range share of 0. The batches are reduced once to value counts and
     totals, written to the run's scratch folder; every metric is computed from those
     counts, so the input is scanned once whatever the number of metrics.
     """
-    spark = (numeric if numeric is not None else categorical).sparkSession
+    spark = (numeric if numeric is not None else _frame(categorical)).sparkSession
     scratch = run_path(spark, "scratch", f"counts-{uuid.uuid4().hex[:12]}")
     keys = [*group_cols, "feature"]
     parts = []
@@ -465,10 +513,9 @@ def drift_report(profile: BaselineProfile, group_cols: list[str], numeric: DataF
                     "out_of_range_share",
                     F.try_divide(F.col("rows") - F.col("nonnull"), F.col("rows")).alias("null_share")))
     if categorical is not None:
-        counts = write_and_read(spark, value_counts(categorical, group_cols, "category"),
-                                f"{scratch}/categorical")
-        totals = write_and_read(spark, feature_totals(categorical, group_cols, "category"),
-                                f"{scratch}/categorical_totals")
+        cc = categorical if isinstance(categorical, CategoryCounts) else category_counts(categorical, group_cols)
+        counts = write_and_read(spark, cc.counts, f"{scratch}/categorical")
+        totals = write_and_read(spark, cc.totals, f"{scratch}/categorical_totals")
         cats = category_table_counts(counts, totals, profile, group_cols)
         div = categorical_divergence(cats, group_cols, undefined_js)
         parts.append(
@@ -482,6 +529,10 @@ def drift_report(profile: BaselineProfile, group_cols: list[str], numeric: DataF
     return out
 
 
+def _frame(categorical: "DataFrame | CategoryCounts") -> DataFrame:
+    return categorical.counts if isinstance(categorical, CategoryCounts) else categorical
+
+
 def _strict_mean(c: str) -> Column:
     return F.when(F.count(c) == F.count(F.lit(1)), F.avg(c))
 

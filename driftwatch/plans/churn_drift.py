@@ -36,9 +36,9 @@ class ChurnInputs:
     baseline: DataFrame
     batches: DataFrame
     base_numeric: DataFrame
-    base_categorical: DataFrame
+    base_categorical: drift.CategoryCounts
     batch_numeric: DataFrame
-    batch_categorical: DataFrame
+    batch_categorical: drift.CategoryCounts
     profile: drift.BaselineProfile
 
 
@@ -77,9 +77,9 @@ def churn_inputs(spark: SparkSession, data_dir: str, approximate_eps: float | No
     vocab, baseline = prepared_baseline(spark, data_dir)
     batches = prepared_batches(spark, data_dir, vocab)
     base_num = drift.numeric_long(baseline, [], NUMERIC_FEATURES)
-    base_cat = drift.indicator_long(baseline, [])
+    base_cat = drift.indicator_counts(baseline, [], vocab.keys())
     batch_num = drift.numeric_long(batches, BATCH, NUMERIC_FEATURES)
-    batch_cat = drift.indicator_long(batches, BATCH)
+    batch_cat = drift.indicator_counts(batches, BATCH, vocab.keys())
     name = "profile" if approximate_eps is None else f"profile-approx-{approximate_eps:g}"
     path = _stage_path(spark, data_dir, name)
     if path_exists(spark, f"{path}/_COMPLETE"):
@@ -161,7 +161,7 @@ def ks_pvalue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Asymptotic two-sample KS p-value per batch and feature; 1 for indicator features."""
     inputs = churn_inputs(spark, data_dir)
     numeric = drift.ks_pvalues(drift.ks_statistic(inputs.batch_numeric, inputs.profile, BATCH))
-    categorical = (drift.feature_totals(inputs.batch_categorical, BATCH, "category")
+    categorical = (inputs.batch_categorical.totals
                    .select("batch_id", "feature", F.lit(1.0).alias("ks_p")))
     return numeric.select("batch_id", "feature", "ks_p").unionByName(categorical)
 

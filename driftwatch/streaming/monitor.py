@@ -70,7 +70,8 @@ def batch_summaries(rows: DataFrame, vocabulary: Vocabulary, profile: drift.Base
     prepared = prepare_customers(rows, vocabulary, keep_columns=["row_id", "batch_id", "arrived_at"],
                                  unknown_label_null=True)
     numeric = drift.numeric_long(prepared, ["batch_id"], NUMERIC_FEATURES)
-    rep = drift.drift_report(profile, ["batch_id"], numeric, drift.indicator_long(prepared, ["batch_id"]))
+    rep = drift.drift_report(profile, ["batch_id"], numeric,
+                             drift.indicator_counts(prepared, ["batch_id"], vocabulary.keys()))
     summary = drift.risk_summary(rep, ["batch_id"])
     metrics = metric_rows(rep, summary, feature_stats(numeric, ["batch_id"]))
     _, pairs = weight_list(weights)

@@ -164,7 +164,9 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     wide, columns, labels = _correlation_columns(spark, data_dir)
     pairs = [(c, LABEL) for c in labels if c != LABEL]
     corr = explore.pairwise_correlation(wide, columns, pairs, labels=labels)
-    order = Window.orderBy(F.col("corr").desc_nulls_last(), F.col("feature").asc())
+    # Identical columns have equal correlations up to rounding noise; ordering on 12
+    # decimals lets such ties fall to the feature name.
+    order = Window.orderBy(F.round("corr", 12).desc_nulls_last(), F.col("feature").asc())
     # One row per feature: a short, fixed list, so the global window is small.
     return (corr.select(F.col("x").alias("feature"), "corr")
             .select(F.row_number().over(order).cast("int").alias("rank"), "feature", "corr"))

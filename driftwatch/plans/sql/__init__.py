@@ -17,6 +17,7 @@ SHARED_STEPS = {
     "feature_stats": "churn_prepared", "ks_statistic": "churn_prepared",
     "classification_metrics_by_batch": "labeled_scores", "roc_auc_by_batch": "labeled_scores",
     "performance_drop": "labeled_scores",
+    "correlation_matrix": "correlation_pairs", "target_correlation": "correlation_pairs",
 }
 
 STANDALONE = ("churn_label_audit", "total_charges_coercion", "class_balance", "batch_class_balance",

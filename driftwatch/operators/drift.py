@@ -52,11 +52,25 @@ def indicator_long(df: DataFrame, group_cols: list[str], map_col: str = "indicat
 
 @dataclass
 class CategoryCounts:
-    """Category counts ``(group..., feature, category, cnt)`` of the observed categories and
-    their totals ``(group..., feature, rows, nonnull)``."""
+    """Counts ``(group..., feature, category, cnt)`` of every observed category, null included.
 
-    counts: DataFrame
-    totals: DataFrame
+    ``counts`` leaves out the null category; ``totals`` is ``(group..., feature, rows,
+    nonnull)``. Both derive from the one table, so its input is read once.
+    """
+
+    all_counts: DataFrame
+
+    @property
+    def counts(self) -> DataFrame:
+        return non_null_counts(self.all_counts, "category")
+
+    @property
+    def totals(self) -> DataFrame:
+        return totals_from_counts(self.all_counts, self.group_cols, "category")
+
+    @property
+    def group_cols(self) -> list[str]:
+        return [c for c in self.all_counts.columns if c not in ("feature", "category", "cnt")]
 
 
 def indicator_counts(df: DataFrame, group_cols: list[str], keys: list[str],
@@ -78,20 +92,19 @@ def indicator_counts(df: DataFrame, group_cols: list[str], keys: list[str],
                  F.coalesce(F.col(f"_t{i}"), F.lit(0)).alias("_true"))
         for i, k in enumerate(keys)]))
     per_feature = wide.select(*group_cols, cells.alias("_c")).select(*group_cols, "_c.*")
-    totals = per_feature.select(*group_cols, "feature", "rows", "nonnull")
-    pair = F.explode(F.array(
+    cells3 = F.explode(F.array(
         F.struct(F.lit("true").alias("category"), F.col("_true").alias("cnt")),
-        F.struct(F.lit("false").alias("category"), (F.col("nonnull") - F.col("_true")).alias("cnt"))))
-    counts = (per_feature.select(*group_cols, "feature", pair.alias("_p"))
-              .select(*group_cols, "feature", "_p.category", "_p.cnt")
+        F.struct(F.lit("false").alias("category"), (F.col("nonnull") - F.col("_true")).alias("cnt")),
+        F.struct(F.lit(None).cast("string").alias("category"), (F.col("rows") - F.col("nonnull")).alias("cnt"))))
+    counts = (per_feature.select(*group_cols, "feature", cells3.alias("_p"))
+              .select(*group_cols, "feature", "_p.category", F.col("_p.cnt").cast("long").alias("cnt"))
               .where(F.col("cnt") > 0))
-    return CategoryCounts(counts, totals)
+    return CategoryCounts(counts)
 
 
 def category_counts(long: DataFrame, group_cols: list[str]) -> CategoryCounts:
     """:class:`CategoryCounts` of a long ``(group..., feature, category)`` table."""
-    return CategoryCounts(value_counts(long, group_cols, "category"),
-                          feature_totals(long, group_cols, "category"))
+    return CategoryCounts(counts_with_nulls(long, group_cols, "category"))
 
 
 def categorical_long(df: DataFrame, group_cols: list[str], columns: list[str]) -> DataFrame:
@@ -113,6 +126,24 @@ def value_counts(long: DataFrame, group_cols: list[str], value_col: str = "x") -
             .groupBy(*group_cols, "feature", value_col).agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def counts_with_nulls(long: DataFrame, group_cols: list[str], value_col: str = "x") -> DataFrame:
+    """``(group..., feature, value, cnt)`` of every value, null included; one pass gives
+    both :func:`value_counts` and :func:`feature_totals` (see the two helpers below)."""
+    return long.groupBy(*group_cols, "feature", value_col).agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def non_null_counts(all_counts: DataFrame, value_col: str = "x") -> DataFrame:
+    """:func:`value_counts` from :func:`counts_with_nulls`."""
+    return all_counts.where(F.col(value_col).isNotNull())
+
+
+def totals_from_counts(all_counts: DataFrame, group_cols: list[str], value_col: str = "x") -> DataFrame:
+    """:func:`feature_totals` from :func:`counts_with_nulls`."""
+    present = F.when(F.col(value_col).isNotNull(), F.col("cnt")).otherwise(F.lit(0))
+    return all_counts.groupBy(*group_cols, "feature").agg(
+        F.sum("cnt").cast("long").alias("rows"), F.sum(present).cast("long").alias("nonnull"))
+
+
 def cumulative_counts(counts: DataFrame, group_cols: list[str], value_col: str = "x") -> DataFrame:
     """Add ``cum`` (values <= this one) and ``total`` within each ``(group..., feature)``."""
     return running_sum(counts, [*group_cols, "feature"], [value_col], weight_col="cnt",
@@ -199,7 +230,8 @@ def bin_index(x: Column, edges: Column, buckets: int = BUCKETS) -> Column:
 
 def bin_table(long: DataFrame, edges: DataFrame, group_cols: list[str], buckets: int = BUCKETS) -> DataFrame:
     """``(group..., feature, bin, n, rows, nonnull, in_range)`` on the full 0..buckets-1 grid."""
-    return bin_table_counts(value_counts(long, group_cols), feature_totals(long, group_cols, "x"),
+    all_counts = counts_with_nulls(long, group_cols)
+    return bin_table_counts(non_null_counts(all_counts), totals_from_counts(all_counts, group_cols),
                             edges, group_cols, buckets)
 
 
@@ -297,8 +329,9 @@ def profile_baseline(numeric: DataFrame | None, categorical: "DataFrame | Catego
         return write_and_read(spark, df, f"{path}/{name}")
 
     if numeric is not None:
-        values = keep(value_counts(numeric, []), "values")
-        totals = keep(feature_totals(numeric, [], "x"), "numeric_totals")
+        all_values = keep(counts_with_nulls(numeric, []), "values_with_nulls")
+        values = keep(non_null_counts(all_values), "values")
+        totals = keep(totals_from_counts(all_values, []), "numeric_totals")
         if approximate_eps is None:
             edges = quantile_edges_from_counts(values, totals, buckets)
         else:
@@ -315,6 +348,7 @@ def profile_baseline(numeric: DataFrame | None, categorical: "DataFrame | Catego
             [], "feature string, bin int, n long, rows long, nonnull long, in_range long"), "bins")
     if categorical is not None:
         cc = categorical if isinstance(categorical, CategoryCounts) else category_counts(categorical, [])
+        cc = CategoryCounts(keep(cc.all_counts, "categories_with_nulls"))
         cats = keep(cc.counts, "categories")
         cat_totals = keep(cc.totals, "categorical_totals")
     else:
@@ -420,8 +454,9 @@ def categorical_divergence(categories: DataFrame, group_cols: list[str],
 
 def ks_statistic(batch_long: DataFrame, profile: BaselineProfile, group_cols: list[str]) -> DataFrame:
     """``(group..., feature, d, n, m)``: the largest gap between the baseline and batch ECDFs."""
-    return ks_statistic_counts(value_counts(batch_long, group_cols),
-                               feature_totals(batch_long, group_cols, "x"), profile, group_cols)
+    all_counts = counts_with_nulls(batch_long, group_cols)
+    return ks_statistic_counts(non_null_counts(all_counts), totals_from_counts(all_counts, group_cols),
+                               profile, group_cols)
 
 
 def ks_statistic_counts(batch_counts: DataFrame, totals: DataFrame, profile: BaselineProfile,
@@ -499,8 +534,9 @@ def drift_report(profile: BaselineProfile, group_cols: list[str], numeric: DataF
     keys = [*group_cols, "feature"]
     parts = []
     if numeric is not None:
-        counts = write_and_read(spark, value_counts(numeric, group_cols), f"{scratch}/numeric")
-        totals = write_and_read(spark, feature_totals(numeric, group_cols, "x"), f"{scratch}/numeric_totals")
+        all_counts = write_and_read(spark, counts_with_nulls(numeric, group_cols), f"{scratch}/numeric")
+        counts = non_null_counts(all_counts)
+        totals = write_and_read(spark, totals_from_counts(all_counts, group_cols), f"{scratch}/numeric_totals")
         bins = bin_table_counts(counts, totals, profile.edges, group_cols, profile.buckets)
         div = numeric_divergence(bins, profile, group_cols, undefined_js)
         oor = shares_view(bins, group_cols).groupBy(*keys).agg(
@@ -514,7 +550,8 @@ def drift_report(profile: BaselineProfile, group_cols: list[str], numeric: DataF
                     F.try_divide(F.col("rows") - F.col("nonnull"), F.col("rows")).alias("null_share")))
     if categorical is not None:
         cc = categorical if isinstance(categorical, CategoryCounts) else category_counts(categorical, group_cols)
-        counts = write_and_read(spark, cc.counts, f"{scratch}/categorical")
+        cc = CategoryCounts(write_and_read(spark, cc.all_counts, f"{scratch}/categorical"))
+        counts = cc.counts
         totals = write_and_read(spark, cc.totals, f"{scratch}/categorical_totals")
         cats = category_table_counts(counts, totals, profile, group_cols)
         div = categorical_divergence(cats, group_cols, undefined_js)

@@ -208,3 +208,19 @@ def test_correlation_matches_pairwise_complete_pandas(spark):
             # doubles near 1e9 resolve about 1e-7, which bounds any method's agreement
             assert abs(r.corr - expected.loc[r.x, r.y]) < 1e-7, (r.x, r.y, r.corr)
     assert len(got) == len(pdf.columns) ** 2
+
+
+def test_indicator_counts_match_the_long_form(spark):
+    from driftwatch.operators import drift
+    rows = [("b1", {"a": True, "b": False}), ("b1", {"a": True, "b": None}), ("b1", {"a": False, "b": False}),
+            ("b2", {"a": None, "b": True}), ("b2", {"a": None, "b": True}), ("b3", {"a": False, "b": False})]
+    df = spark.createDataFrame(rows, "batch_id string, indicators map<string,boolean>")
+    wide = drift.indicator_counts(df, ["batch_id"], ["a", "b"])
+    long = drift.category_counts(drift.indicator_long(df, ["batch_id"]), ["batch_id"])
+
+    def as_set(frame):
+        return {tuple(r) for r in frame.collect()}
+
+    assert as_set(wide.counts) == as_set(long.counts.select(*wide.counts.columns))
+    assert as_set(wide.totals) == as_set(long.totals.select(*wide.totals.columns))
+    assert ("b2", "a", 2, 0) in as_set(wide.totals)

@@ -46,7 +46,9 @@ def daily_psi(baseline: DataFrame, batches: DataFrame) -> DataFrame:
     batch_num = drift.numeric_long(batches, ["day"], ["value"])
     bins = drift.bin_table(batch_num, profile.edges, ["day"])
     div = drift.numeric_divergence(bins, profile, ["day"])
-    totals = drift.feature_totals(batch_num, ["day"], "x").where(F.col("nonnull") > 0)
+    # The bin table already carries each day's non-null count: no second pass over the rows.
+    totals = (bins.groupBy("day", "feature").agg(F.max("nonnull").alias("nonnull"))
+              .where(F.col("nonnull") > 0))
     return totals.join(div, ["day", "feature"]).select("day", F.col("nonnull").alias("n_rows"), "psi")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.llm import embeddings, language_id, lines, main_text, mixing, personal_data, pieces, simhash
+from driftwatch.llm import embeddings, language_id, lines, main_text, mixing, passages, personal_data, pieces, simhash
 from driftwatch.sources import table_path
 
 
@@ -72,3 +72,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
               for i, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
                         personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    found = passages.remove_repeated_passages(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -64,6 +64,10 @@ class PieceCodec:
         self.reach = max(map(len, self.pieces))
         self.pairs = {p[i:i + 2] for p in self.pieces for i in range(len(p) - 1)}
         self.unknown = min(self.scores.values()) - _UNKNOWN_COST
+        # An uncovered character is charged to the first of its byte pieces.
+        self.score_of = np.zeros(size)
+        self.score_of[list(self.pieces.values())] = list(self.scores.values())
+        self.score_of[[i for b, i in self.byte_ids.items() if b & 0xC0 != 0x80]] = self.unknown
 
     def _sure_cut(self, text: str, start: int) -> int:
         """The first place from ``start`` on that no piece can span."""
@@ -164,16 +168,7 @@ class PieceCodec:
 
     def score(self, text: str) -> float:
         """The best path's sum of scores."""
-        total, start = 0.0, 0
-        while start < len(text):
-            end = self._sure_cut(text, start + _BLOCK)
-            best = [0.0] + [-np.inf] * (end - start)
-            part = text[start:end]
-            for at in range(len(part)):
-                for stop, score in self._steps(part, at):
-                    best[stop] = max(best[stop], best[at] + score)
-            total, start = total + best[-1], end
-        return total
+        return float(self.score_of[self.segment(text)].sum())
 
 
 def chain(matrices: list[np.ndarray]) -> list[int]:
@@ -190,6 +185,12 @@ def chain(matrices: list[np.ndarray]) -> list[int]:
     return offsets[::-1][:-1]
 
 
+def _small(batch: pd.Series, rows: int = 256) -> Iterator[pd.Series]:
+    """A batch in small parts, so that only a part's results are in memory at a time."""
+    for start in range(0, len(batch), rows):
+        yield batch.iloc[start:start + rows]
+
+
 def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text",
                  chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """``docs`` as a column ``row`` (all its columns) with ``token_ids``.
@@ -202,8 +203,9 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text",
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = PieceCodec(shared.value)
         for texts in batches:
-            yield pd.Series([None if t is None else np.array(codec.encode(t), dtype=np.int32) for t in texts],
-                            dtype=object)
+            for part in _small(texts):
+                yield pd.Series([None if t is None else np.array(codec.encode(t), dtype=np.int32) for t in part],
+                                dtype=object)
 
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     long = F.coalesce(F.length(F.col("row")[text_col]) > chunk_chars, F.lit(False))
@@ -260,6 +262,7 @@ def decode_ids(ids_col, model: bytes, spark):
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = PieceCodec(shared.value)
         for ids in batches:
-            yield pd.Series([codec.decode(None if i is None else i.tolist()) for i in ids], dtype=object)
+            for part in _small(ids):
+                yield pd.Series([codec.decode(None if i is None else i.tolist()) for i in part], dtype=object)
 
     return decode(ids_col)

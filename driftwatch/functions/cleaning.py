@@ -6,6 +6,8 @@ code generation; no Python runs per row.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,3 +71,8 @@ def is_missing(c: Column, is_double: bool) -> Column:
     if is_double:
         return c.isNull() | F.isnan(c)
     return c.isNull()
+
+
+def zoneless(moment: datetime) -> Column:
+    """A moment as a timestamp without a zone, so comparisons don't depend on the session's."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

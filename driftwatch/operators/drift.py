@@ -494,25 +494,23 @@ def ks_statistic_counts(batch_counts: DataFrame, totals: DataFrame, profile: Bas
                     F.coalesce(F.col("m"), F.lit(0)).cast("long").alias("m")))
 
 
-def ks_pvalues(stat: DataFrame, method: str = "asymptotic", max_rows: int = 10000) -> DataFrame:
+def ks_pvalues(stat: DataFrame, method: str = "asymptotic") -> DataFrame:
     """Add ``ks_p`` to a ``(…, d, n, m)`` table.
 
     ``asymptotic``: the Kolmogorov series (pure SQL). ``exact``: the lattice-path
     probability, computed by a vectorized pandas UDF over the aggregated rows
-    (one row per batch and feature, never raw data) when ``max(n, m) <= max_rows``,
-    else asymptotic. ``auto`` is ``exact`` with the same size switch.
+    (one row per batch and feature, never raw data). Its time grows with ``n * m``, so
+    it is meant for small samples.
     """
     asym = ks_asymptotic_pvalue(F.col("d"), F.col("n"), F.col("m"))
     if method == "asymptotic":
         return stat.withColumn("ks_p", asym)
-    if method not in ("exact", "auto"):
+    if method != "exact":
         raise ValueError(f"unknown KS method {method!r}")
     from driftwatch.functions.ks_exact import exact_ks_pvalue_udf
 
-    small = F.greatest(F.col("n"), F.col("m")) <= F.lit(max_rows)
     return stat.withColumn(
-        "ks_p", F.when(F.col("d").isNull(), F.lit(None).cast("double"))
-        .when(small, exact_ks_pvalue_udf(F.col("d"), F.col("n"), F.col("m"))).otherwise(asym))
+        "ks_p", F.when(F.col("d").isNotNull(), exact_ks_pvalue_udf(F.col("d"), F.col("n"), F.col("m"))))
 
 
 # --------------------------------------------------------------------------- report and summary
@@ -520,7 +518,7 @@ def ks_pvalues(stat: DataFrame, method: str = "asymptotic", max_rows: int = 1000
 
 def drift_report(profile: BaselineProfile, group_cols: list[str], numeric: DataFrame | None = None,
                  categorical: "DataFrame | CategoryCounts | None" = None, ks_method: str = "asymptotic",
-                 undefined_js: str = "null", ks_max_rows: int = 10000) -> DataFrame:
+                 undefined_js: str = "null") -> DataFrame:
     """``(group..., feature, kind, psi, ks_p, js, out_of_range_share, null_share)``.
 
     ``numeric``: batch ``(group..., feature, x)``; ``categorical``: batch
@@ -541,7 +539,7 @@ def drift_report(profile: BaselineProfile, group_cols: list[str], numeric: DataF
         div = numeric_divergence(bins, profile, group_cols, undefined_js)
         oor = shares_view(bins, group_cols).groupBy(*keys).agg(
             F.max("out_of_range_share").alias("out_of_range_share"))
-        ks = ks_pvalues(ks_statistic_counts(counts, totals, profile, group_cols), ks_method, ks_max_rows)
+        ks = ks_pvalues(ks_statistic_counts(counts, totals, profile, group_cols), ks_method)
         parts.append(
             totals.join(div, keys, "left").join(ks.select(*keys, "ks_p"), keys, "left")
             .join(oor, keys, "left")

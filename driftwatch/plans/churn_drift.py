@@ -22,7 +22,7 @@ from driftwatch.operators.failure import (
     INTERCEPT, align_features, failure_probability, metric_map, metric_rows, weight_list)
 from driftwatch.operators.prepare import Vocabulary, prepare_customers
 from driftwatch.operators.stats import feature_stats as _feature_stats
-from driftwatch.session import path_exists, run_path
+from driftwatch.session import fresh_path, path_exists, run_path
 from driftwatch.sources.tables import NUMERIC_FEATURES, read_table
 
 BATCH = ["batch_id"]
@@ -51,7 +51,7 @@ def _stage_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
 def baseline_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
     """The indicator vocabulary of ``churn_records``, fitted once per run and stored."""
     path = _stage_path(spark, data_dir, "vocabulary")
-    if not path_exists(spark, path):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         Vocabulary.fit(read_table(spark, data_dir, "churn_records")).save(spark, path)
     return Vocabulary.load(spark, path)
 
@@ -166,13 +166,6 @@ def ks_pvalue(spark: SparkSession, data_dir: str) -> DataFrame:
     return numeric.select("batch_id", "feature", "ks_p").unionByName(categorical)
 
 
-def ks_pvalue_exact(spark: SparkSession, data_dir: str, max_rows: int = 10000) -> DataFrame:
-    """Exact (lattice path) KS p-value where both samples have at most ``max_rows`` values."""
-    inputs = churn_inputs(spark, data_dir)
-    stat = drift.ks_statistic(inputs.batch_numeric, inputs.profile, BATCH)
-    return drift.ks_pvalues(stat, "exact", max_rows).select("batch_id", "feature", "ks_p")
-
-
 def report(inputs: ChurnInputs, ks_method: str = "asymptotic") -> DataFrame:
     """The drift report of every batch and feature (lazy)."""
     return drift.drift_report(inputs.profile, BATCH, inputs.batch_numeric, inputs.batch_categorical,
@@ -200,7 +193,7 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and max PSI, mean JS, mean KS p-value and the weighted risk score per batch."""
     summary = drift.risk_summary(stored_report(spark, data_dir), BATCH)
-    path = run_path(spark, "churn", "drift_summary")
+    path = fresh_path(spark, "churn", "drift_summary")
     summary.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -254,7 +247,7 @@ def failure_predictions(spark: SparkSession, data_dir: str, inputs: ChurnInputs,
 __all__ = [
     "INTERCEPT", "baseline_quantile_edges", "baseline_bin_shares", "batch_bin_shares",
     "category_shares", "psi_numeric", "psi_categorical", "ks_statistic", "ks_pvalue",
-    "ks_pvalue_exact", "js_numeric", "js_categorical", "drift_report", "drift_risk_score",
+    "js_numeric", "js_categorical", "drift_report", "drift_risk_score",
     "feature_stats", "batch_feature_vector", "align_failure_features", "predict_batch_failure",
 ]
 

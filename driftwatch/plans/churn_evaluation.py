@@ -14,7 +14,7 @@ from driftwatch.functions.statistics import safe_divide
 from driftwatch.operators import drift
 from driftwatch.operators import evaluate as ev
 from driftwatch.plans import churn_drift
-from driftwatch.session import run_path
+from driftwatch.session import fresh_path
 from driftwatch.sources.tables import read_table
 
 BASELINE_ACCURACY = 0.7956
@@ -79,7 +79,7 @@ def failure_table(spark: SparkSession, data_dir: str, baseline_accuracy: float =
 def build_failure_training_table(spark: SparkSession, data_dir: str,
                                  baseline_accuracy: float = BASELINE_ACCURACY) -> DataFrame:
     """Describe each recorded batch by drift and accuracy loss and label it; written keyed by batch."""
-    path = run_path(spark, "churn", "failure_training_table")
+    path = fresh_path(spark, "churn", "failure_training_table")
     failure_table(spark, data_dir, baseline_accuracy).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -14,7 +14,7 @@ from driftwatch.functions import cleaning
 from driftwatch.operators import explore
 from driftwatch.operators.prepare import LABEL, Vocabulary, vocabulary_table
 from driftwatch.plans.churn_drift import prepared_baseline
-from driftwatch.session import run_path
+from driftwatch.session import fresh_path
 from driftwatch.sources.tables import NUMERIC_FEATURES, read_table, table_path
 
 
@@ -72,7 +72,7 @@ def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator vocabulary fitted on the baseline; stored for later tables."""
     table = vocabulary_table(read_table(spark, data_dir, "churn_records"))
     vocab = Vocabulary.from_table(table)
-    path = run_path(spark, "churn", "vocabulary")
+    path = fresh_path(spark, "churn", "vocabulary")
     vocab.save(spark, path)
     return spark.read.parquet(path)
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.functions.cleaning import encode_label
+from driftwatch.functions.cleaning import encode_label, zoneless
 from driftwatch.functions.keyed_random import uniform
 from driftwatch.operators import drift
 from driftwatch.operators import evaluate as ev
@@ -34,7 +34,7 @@ CHURN_CUTOFF = dt.date(2000, 11, 1)
 
 def _events_split(spark: SparkSession, data_dir: str):
     events = read_table(spark, data_dir, "events")
-    before = F.col("ts") < F.lit(EVENTS_BASELINE_END)
+    before = F.col("ts") < zoneless(EVENTS_BASELINE_END)
     baseline = events.where(before)
     batches = events.where(~before & F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
     return baseline, batches

@@ -69,21 +69,21 @@ SCHEMAS: dict[str, T.StructType] = {
         ("feature", T.StringType()), ("coefficient", T.DoubleType()),
         ("model_version", T.StringType())])),
     "events": T.StructType(_fields([
-        ("event_id", T.LongType()), ("ts", T.TimestampType()), ("user_id", T.LongType()),
+        ("event_id", T.LongType()), ("ts", T.TimestampNTZType()), ("user_id", T.LongType()),
         ("event_type", T.StringType()), ("value", T.DoubleType()), ("props", T.StringType())])),
     "lineitem": T.StructType(_fields([
         ("l_orderkey", T.LongType()), ("l_partkey", T.LongType()), ("l_suppkey", T.LongType()),
         ("l_linenumber", T.IntegerType()), ("l_quantity", T.DoubleType()),
         ("l_extendedprice", T.DoubleType()), ("l_discount", T.DoubleType()),
         ("l_tax", T.DoubleType()), ("l_returnflag", T.StringType()),
-        ("l_linestatus", T.StringType()), ("l_shipdate", T.TimestampType())])),
+        ("l_linestatus", T.StringType()), ("l_shipdate", T.TimestampNTZType())])),
     "customer": T.StructType(_fields([
         ("c_custkey", T.LongType()), ("c_name", T.StringType()), ("c_nationkey", T.IntegerType()),
         ("c_acctbal", T.DoubleType()), ("c_mktsegment", T.StringType())])),
     "orders": T.StructType(_fields([
         ("o_orderkey", T.LongType()), ("o_custkey", T.LongType()),
         ("o_orderstatus", T.StringType()), ("o_totalprice", T.DoubleType()),
-        ("o_orderdate", T.TimestampType()), ("o_orderpriority", T.StringType())])),
+        ("o_orderdate", T.TimestampNTZType()), ("o_orderpriority", T.StringType())])),
 }
 
 
@@ -102,6 +102,15 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def require_stored_columns(spark: SparkSession, path: str, name: str) -> None:
+    """Raise when the files at ``path`` lack a column of table ``name``.
+
+    Reading with a declared schema fills an absent column with nulls, so the stored files
+    themselves are asked.
+    """
+    require_columns(spark.read.parquet(path), SCHEMAS[name].names, f"table {name} at {path}")
+
+
 def require_columns(df: DataFrame, columns, what: str = "table") -> None:
     """Raise when ``df`` lacks any of ``columns``; extra columns are fine."""
     missing = [c for c in columns if c not in df.columns]

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwatch.functions.cleaning import zoneless
 from driftwatch.operators import drift
 from driftwatch.operators.failure import align_features, failure_probability, metric_rows, weight_list
 from driftwatch.operators.models import ChurnModel
@@ -105,7 +106,7 @@ def stream_daily_psi(spark: SparkSession, source: str, root: str, profile: drift
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(_epoch_path(root, LANDED, epoch))
-        later = F.col("ts") >= F.lit(baseline_end)
+        later = F.col("ts") >= zoneless(baseline_end)
         touched = batch.where(later).select(F.to_date("ts").alias("day")).distinct()
         rows = (_landed_rows(spark, root, "events").where(later).withColumn("day", F.to_date("ts"))
                 .join(touched, "day", "left_semi"))
@@ -133,7 +134,8 @@ def stream_scores(spark: SparkSession, source: str, root: str, vocabulary: Vocab
         rows = batch.dropDuplicates(["row_id"])
         scores_root = f"{root}/scores"
         if path_exists(spark, scores_root):
-            done = spark.read.parquet(scores_root).where(F.col("epoch") != epoch).select("row_id")
+            # An interrupted first write leaves a folder without data, which has no schema of its own.
+            done = spark.read.schema("row_id long, epoch int").parquet(scores_root).where(F.col("epoch") != epoch).select("row_id")
             rows = rows.join(done, "row_id", "left_anti")
         prepared = prepare_customers(rows, vocabulary, keep_columns=["row_id", "batch_id", "arrived_at"],
                                      unknown_label_null=True)

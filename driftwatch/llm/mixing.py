@@ -112,7 +112,7 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     sizes = docs.select(docs[id_col].alias("id"), docs[source_col].alias("source"),
                         word_count(docs[text_col]).alias("size"))
-    return _plan(durable(number_copies(sizes, "copy")), weights, max_epochs, seed)
+    return _plan(durable(number_copies(durable(sizes), "copy")), weights, max_epochs, seed)
 
 
 def _plan(sizes: DataFrame, weights: tuple[float, ...], max_epochs: float, seed: int) -> DataFrame:
@@ -131,7 +131,7 @@ def mix(docs: DataFrame, text_col: str = "text", source_col: str = "source",
     keyed = packed(docs)
     sizes = keyed.select(F.struct("key1", "key2").alias("id"), F.col("row")[source_col].alias("source"),
                          word_count(F.col("row")[text_col]).alias("size"))
-    plan = _plan(durable(number_copies(sizes, "copy")), weights, max_epochs, seed)
+    plan = _plan(durable(number_copies(durable(sizes), "copy")), weights, max_epochs, seed)
     drawn = (plan.groupBy("id").agg(F.sum("repeats").alias("repeats"), F.count("*").alias("rows"))
              .where("repeats > 0").select("id.key1", "id.key2", "repeats", "rows"))
     joined = keyed.join(drawn, ["key1", "key2"])

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DIMENSIONS = 1024
+DIMENSIONS = 512
 NGRAM = 3
 UNKNOWN = "und"
 # Languages a profile table may hold; it is sent to every task, so its size must be bounded.
@@ -64,10 +64,10 @@ def _grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 class _GramVectors:
     """Vectors of n-grams, kept for the frequent case that the next text has the same ones."""
 
-    def __init__(self, dimensions: int, most: int = 40_000) -> None:
+    def __init__(self, dimensions: int, most: int = 16_384) -> None:
         self.dimensions, self.most = dimensions, most
         self.keys = np.zeros(0, dtype=np.uint64)
-        self.vectors = np.zeros((0, dimensions), dtype=np.int8)
+        self.vectors = np.zeros((0, dimensions), dtype=np.float32)
 
     def _build(self, keys: np.ndarray) -> np.ndarray:
         out = np.ones((len(keys), self.dimensions), dtype=np.int8)
@@ -76,7 +76,7 @@ class _GramVectors:
             distinct, at = np.unique(codes, return_inverse=True)
             table = np.stack([np.roll(_letter_vector(int(c), self.dimensions), place) for c in distinct])
             out *= table[at]
-        return out
+        return out.astype(np.float32)
 
     def bundle(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The sum of the n-grams' vectors, each as often as it is counted."""
@@ -94,7 +94,7 @@ class _GramVectors:
                 self.vectors = np.concatenate([self.vectors, self._build(new)])[order]
                 self.keys = keys_now[order]
                 at = np.searchsorted(self.keys, part)
-            total += counts[start:start + 8192].astype(np.float32) @ self.vectors[at].astype(np.float32)
+            total += counts[start:start + 8192].astype(np.float32) @ self.vectors[at]
         return total
 
 

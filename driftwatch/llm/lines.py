@@ -74,8 +74,10 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     removed = places.groupBy("doc.key1", "doc.key2").agg(F.collect_set("place").alias("places"))
     lines = F.split(text, "\n")
     solid = F.filter(F.transform(lines, lambda line, i: F.when(F.length(F.trim(line)) > 0, i)), lambda i: i.isNotNull())
-    joined = (packed(docs).withColumns({"lines": lines, "solid": solid}).join(removed, ["key1", "key2"], "left")
-              .withColumn("gone", F.transform("places", lambda p: F.get("solid", p))))
+    # Exploding an array of one computes the lines once a row, after the texts have moved.
+    joined = (packed(docs).join(removed, ["key1", "key2"], "left")
+              .select("row", "places", F.explode(F.array(F.struct(lines.alias("lines"), solid.alias("solid")))).alias("x"))
+              .select("row", "x.*", F.transform("places", lambda p: F.get("x.solid", p)).alias("gone")))
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     kept = F.array_join(F.transform(F.array_except(numbers, "gone"), lambda i: F.get("lines", i)), "\n")
     return joined.select(

@@ -64,10 +64,24 @@ def _grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 class _GramVectors:
     """Vectors of n-grams, kept for the frequent case that the next text has the same ones."""
 
-    def __init__(self, dimensions: int, most: int = 16_384) -> None:
+    def __init__(self, dimensions: int, most: int = 40_000) -> None:
         self.dimensions, self.most = dimensions, most
-        self.keys = np.zeros(0, dtype=np.uint64)
-        self.vectors = np.zeros((0, dimensions), dtype=np.float32)
+        self.vectors = np.empty((most, dimensions), dtype=np.float32)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.slots = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+
+    def _known(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(keys), dtype=bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] == keys
+
+    def _add(self, new: np.ndarray) -> None:
+        slots = np.arange(len(self.keys), len(self.keys) + len(new))
+        self.vectors[slots] = self._build(new)
+        at = np.searchsorted(self.keys, new)
+        self.keys, self.slots = np.insert(self.keys, at, new), np.insert(self.slots, at, slots)
 
     def _build(self, keys: np.ndarray) -> np.ndarray:
         out = np.ones((len(keys), self.dimensions), dtype=np.int8)
@@ -76,25 +90,21 @@ class _GramVectors:
             distinct, at = np.unique(codes, return_inverse=True)
             table = np.stack([np.roll(_letter_vector(int(c), self.dimensions), place) for c in distinct])
             out *= table[at]
-        return out.astype(np.float32)
+        return out
 
     def bundle(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The sum of the n-grams' vectors, each as often as it is counted."""
         total = np.zeros(self.dimensions)
         for start in range(0, len(keys), 8192):
             part = keys[start:start + 8192]
-            at = np.searchsorted(self.keys, part)
-            new = part[(at == len(self.keys)) | (self.keys[np.minimum(at, len(self.keys) - 1)] != part)] \
-                if len(self.keys) else part
+            new = part[~self._known(part)]
+            if len(self.keys) + len(new) > self.most:
+                self._forget()
+                new = part
             if len(new):
-                if len(self.keys) + len(new) > self.most:
-                    self.keys, self.vectors, new = self.keys[:0], self.vectors[:0], part
-                keys_now = np.concatenate([self.keys, new])
-                order = np.argsort(keys_now)
-                self.vectors = np.concatenate([self.vectors, self._build(new)])[order]
-                self.keys = keys_now[order]
-                at = np.searchsorted(self.keys, part)
-            total += counts[start:start + 8192].astype(np.float32) @ self.vectors[at]
+                self._add(new)
+            rows = self.slots[np.searchsorted(self.keys, part)]
+            total += counts[start:start + 8192].astype(np.float32) @ self.vectors[rows]
         return total
 
 
@@ -156,4 +166,5 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], text_col
             yield pd.DataFrame(out, columns=["lang_pred", "score"])
 
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    return rows.withColumn("_found", predict(F.col("row")[text_col])).select("row", "_found.*")
+    # Declared nondeterministic so that a later filter on the result can't make it run twice.
+    return rows.withColumn("_found", predict.asNondeterministic()(F.col("row")[text_col])).select("row", "_found.*")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.llm import embeddings, language_id, lines, main_text, mixing, passages, personal_data, pieces, simhash
+from driftwatch.llm import (embeddings, language_id, lines, main_text, mixing, neighbours, passages, personal_data,
+                            pieces, simhash)
 from driftwatch.sources import table_path
 
 
@@ -56,6 +57,11 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.near_vectors(_read(spark, data_dir, "embeddings"), threshold=0.98)
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every vector whose id is divisible by 20."""
+    return neighbours.nearest_neighbours(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
     pages = _read(spark, data_dir, "pages")

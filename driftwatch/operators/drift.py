@@ -20,7 +20,7 @@ import math
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,28 @@ def indicator_long(df: DataFrame, group_cols: list[str], map_col: str = "indicat
             .select(*group_cols, "feature", F.col("_v").cast("string").alias("category")))
 
 
+@dataclass
+class ValueCounts:
+    """Counts ``(group..., feature, x, cnt)`` of every numeric value, null included.
+
+    ``counts`` leaves out the nulls; ``totals`` is ``(group..., feature, rows, nonnull)``.
+    """
+
+    all_counts: DataFrame
+
+    @property
+    def counts(self) -> DataFrame:
+        return non_null_counts(self.all_counts)
+
+    @property
+    def totals(self) -> DataFrame:
+        return totals_from_counts(self.all_counts, self.group_cols)
+
+    @property
+    def group_cols(self) -> list[str]:
+        return [c for c in self.all_counts.columns if c not in ("feature", "x", "cnt")]
+
+
 @dataclass
 class CategoryCounts:
     """Counts ``(group..., feature, category, cnt)`` of every observed category, null included.
@@ -102,6 +124,34 @@ def indicator_counts(df: DataFrame, group_cols: list[str], keys: list[str],
     return CategoryCounts(counts)
 
 
+def column_counts(df: DataFrame, group_cols: list[str], numeric: list[str], categorical: list[str]) -> DataFrame:
+    """``(group..., feature, x, category, cnt)`` of every value of the named columns, null included.
+
+    Numbers stand in ``x``, texts in ``category``. All columns are counted in one pass.
+    """
+    no_number, no_text = F.lit(None).cast("double").alias("x"), F.lit(None).cast("string").alias("category")
+    cells = [F.struct(F.lit(c).alias("feature"), to_double(F.col(c)).alias("x"), no_text) for c in numeric]
+    cells += [F.struct(F.lit(c).alias("feature"), no_number, F.col(c).alias("category")) for c in categorical]
+    return (df.select(*group_cols, F.explode(F.array(*cells)).alias("_c")).select(*group_cols, "_c.*")
+            .groupBy(*group_cols, "feature", "x", "category").agg(F.count(F.lit(1)).alias("cnt")))
+
+
+def level_counts(texts: DataFrame, levels: DataFrame, group_cols: list[str]) -> CategoryCounts:
+    """:class:`CategoryCounts` of one true/false indicator per level, from counts of raw texts.
+
+    ``texts``: ``(group..., feature, category, cnt)``; ``levels``: ``(column, value, output_column)``.
+    A row whose text is null or another level counts as false.
+    """
+    rows = texts.groupBy(*group_cols, F.col("feature").alias("column")).agg(F.sum("cnt").alias("rows"))
+    hits = texts.select(*group_cols, F.col("feature").alias("column"), F.col("category").alias("value"), "cnt")
+    found = (rows.join(levels.select("column", "value", F.col("output_column").alias("feature")), "column")
+             .join(hits, [*group_cols, "column", "value"], "left").withColumn("cnt", F.coalesce("cnt", F.lit(0))))
+    flags = F.explode(F.array(F.struct(F.lit("true").alias("category"), F.col("cnt")),
+                              F.struct(F.lit("false").alias("category"), (F.col("rows") - F.col("cnt")).alias("cnt"))))
+    return CategoryCounts(found.select(*group_cols, "feature", flags.alias("_f"))
+                          .select(*group_cols, "feature", "_f.*").where(F.col("cnt") > 0))
+
+
 def category_counts(long: DataFrame, group_cols: list[str]) -> CategoryCounts:
     """:class:`CategoryCounts` of a long ``(group..., feature, category)`` table."""
     return CategoryCounts(counts_with_nulls(long, group_cols, "category"))
@@ -114,12 +164,6 @@ def categorical_long(df: DataFrame, group_cols: list[str], columns: list[str]) -
     return df.select(*group_cols, stacked.alias("_kv")).select(*group_cols, "_kv.feature", "_kv.category")
 
 
-def feature_totals(long: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
-    """``(group..., feature, rows, nonnull)``."""
-    return long.groupBy(*group_cols, "feature").agg(
-        F.count(F.lit(1)).alias("rows"), F.count(value_col).alias("nonnull"))
-
-
 def value_counts(long: DataFrame, group_cols: list[str], value_col: str = "x") -> DataFrame:
     """``(group..., feature, value, cnt)`` of the non-null values; repeats collapse map-side."""
     return (long.where(F.col(value_col).isNotNull())
@@ -128,7 +172,7 @@ def value_counts(long: DataFrame, group_cols: list[str], value_col: str = "x") -
 
 def counts_with_nulls(long: DataFrame, group_cols: list[str], value_col: str = "x") -> DataFrame:
     """``(group..., feature, value, cnt)`` of every value, null included; one pass gives
-    both :func:`value_counts` and :func:`feature_totals` (see the two helpers below)."""
+    both :func:`non_null_counts` and :func:`totals_from_counts`."""
     return long.groupBy(*group_cols, "feature", value_col).agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -138,7 +182,7 @@ def non_null_counts(all_counts: DataFrame, value_col: str = "x") -> DataFrame:
 
 
 def totals_from_counts(all_counts: DataFrame, group_cols: list[str], value_col: str = "x") -> DataFrame:
-    """:func:`feature_totals` from :func:`counts_with_nulls`."""
+    """``(group..., feature, rows, nonnull)`` from :func:`counts_with_nulls`."""
     present = F.when(F.col(value_col).isNotNull(), F.col("cnt")).otherwise(F.lit(0))
     return all_counts.groupBy(*group_cols, "feature").agg(
         F.sum("cnt").cast("long").alias("rows"), F.sum(present).cast("long").alias("nonnull"))
@@ -204,11 +248,11 @@ def approximate_edges(long: DataFrame, eps: float = 0.001, buckets: int = BUCKET
     """
     accuracy = max(1, int(math.ceil(1.0 / eps)))
     inner = [k / buckets for k in range(1, buckets)]
-    agg = long.where(F.col("x").isNotNull()).groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"), F.min("x").alias("_min"), F.max("x").alias("_max"),
+    agg = long.groupBy("feature").agg(
+        F.count("x").alias("n"), F.min("x").alias("_min"), F.max("x").alias("_max"),
         F.percentile_approx("x", inner, accuracy).alias("_inner"))
     edges = F.concat(F.array(F.col("_min")), F.col("_inner"), F.array(F.col("_max")))
-    return agg.select("feature", F.array_sort(edges).alias("edges"), F.col("n").cast("long"))
+    return agg.select("feature", F.when(F.col("n") > 0, F.array_sort(edges)).alias("edges"), "n")
 
 
 # --------------------------------------------------------------------------- bins
@@ -228,34 +272,26 @@ def bin_index(x: Column, edges: Column, buckets: int = BUCKETS) -> Column:
     return F.when(inside, F.least(count_le, F.lit(buckets)) - F.lit(1)).otherwise(F.lit(-1))
 
 
-def bin_table(long: DataFrame, edges: DataFrame, group_cols: list[str], buckets: int = BUCKETS) -> DataFrame:
-    """``(group..., feature, bin, n, rows, nonnull, in_range)`` on the full 0..buckets-1 grid."""
-    all_counts = counts_with_nulls(long, group_cols)
-    return bin_table_counts(non_null_counts(all_counts), totals_from_counts(all_counts, group_cols),
-                            edges, group_cols, buckets)
+def bin_table(values: DataFrame, edges: DataFrame, group_cols: list[str], buckets: int = BUCKETS) -> DataFrame:
+    """``(group..., feature, bin, n, rows, nonnull, in_range)`` on the full 0..buckets-1 grid.
 
+    ``values`` is ``(group..., feature, x)``, or value counts with a column ``cnt``; nulls
+    included. ``edges`` is the small ``(feature, edges, n)`` profile; it is broadcast and values
+    are binned before they move, so a task sends one row per group and feature.
+    """
+    weight = F.col("cnt") if "cnt" in values.columns else F.lit(1)
+    placed = (values.join(F.broadcast(edges.select("feature", F.col("edges").alias("_e"))), "feature")
+              .select(*group_cols, "feature", "x", weight.cast("long").alias("_w"),
+                      bin_index(F.col("x"), F.col("_e"), buckets).alias("_bin")))
 
-def bin_table_counts(counts: DataFrame, totals: DataFrame, edges: DataFrame, group_cols: list[str],
-                     buckets: int = BUCKETS) -> DataFrame:
-    """:func:`bin_table` from value counts ``(group..., feature, x, cnt)`` and their totals.
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_w"))), F.lit(0))
 
-    ``edges`` is the small ``(feature, edges, n)`` profile; it is broadcast, and each
-    distinct value is binned once and weighted by its count.
-    """
-    binned = (counts.join(F.broadcast(edges.select("feature", F.col("edges").alias("_e"))), "feature")
-              .where(F.col("_e").isNotNull())
-              .withColumn("bin", bin_index(F.col("x"), F.col("_e"), buckets))
-              .groupBy(*group_cols, "feature", "bin").agg(F.sum("cnt").alias("n")))
-    in_range = (binned.where(F.col("bin") >= 0).groupBy(*group_cols, "feature")
-                .agg(F.sum("n").alias("in_range")))
-    grid = (totals.join(F.broadcast(edges.select("feature")), "feature")
-            .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))))
-    return (grid.join(binned.where(F.col("bin") >= 0), [*group_cols, "feature", "bin"], "left")
-            .join(in_range, [*group_cols, "feature"], "left")
-            .select(*group_cols, "feature", "bin",
-                    F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-                    "rows", "nonnull",
-                    F.coalesce(F.col("in_range"), F.lit(0)).cast("long").alias("in_range")))
+    return (placed.groupBy(*group_cols, "feature").agg(
+                F.sum("_w").alias("rows"), rows_where(F.col("x").isNotNull()).alias("nonnull"),
+                rows_where(F.col("_bin") >= 0).alias("in_range"),
+                F.array(*[rows_where(F.col("_bin") == k) for k in range(buckets)]).alias("_n"))
+            .select(*group_cols, "feature", F.posexplode("_n").alias("bin", "n"), "rows", "nonnull", "in_range"))
 
 
 def shares_view(bins: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -275,86 +311,67 @@ class BaselineProfile:
     """Everything a batch is compared with, computed once from the baseline.
 
     ``edges``: (feature, edges, n); ``bins``: bin_table of the baseline;
-    ``values``: (feature, x, cnt) numeric value counts; ``numeric_totals`` and
-    ``categorical_totals``: (feature, rows, nonnull); ``categories``:
-    (feature, category, cnt).
+    ``values``: (feature, x, cnt) numeric value counts, absent from an approximate
+    profile; ``numeric_totals`` and ``categorical_totals``: (feature, rows, nonnull);
+    ``categories``: (feature, category, cnt).
     """
 
     edges: DataFrame
     bins: DataFrame
-    values: DataFrame
     numeric_totals: DataFrame
     categories: DataFrame
     categorical_totals: DataFrame
+    values: DataFrame | None
     buckets: int = BUCKETS
 
-    PARTS = ("edges", "bins", "values", "numeric_totals", "categories", "categorical_totals")
-
-    def save(self, path: str) -> None:
-        for part in self.PARTS:
-            getattr(self, part).write.mode("overwrite").parquet(f"{path}/{part}")
+    PARTS = ("edges", "bins", "numeric_totals", "categories", "categorical_totals")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, buckets: int = BUCKETS) -> "BaselineProfile":
-        return cls(*[spark.read.parquet(f"{path}/{part}") for part in cls.PARTS], buckets=buckets)
+    def load(cls, spark: SparkSession, path: str, values: DataFrame | None) -> "BaselineProfile":
+        """The profile stored at ``path``; the value counts stay where they are stored."""
+        return cls(*[spark.read.parquet(f"{path}/{part}") for part in cls.PARTS], values)
 
-    def persisted(self, path: str, spark: SparkSession) -> "BaselineProfile":
-        """Write the profile to ``path`` and return it read back (cuts the lineage)."""
-        self.save(path)
-        return BaselineProfile.load(spark, path, self.buckets)
 
-
-def _empty_categorical(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-    cats = spark.createDataFrame([], "feature string, category string, cnt long")
-    tots = spark.createDataFrame([], "feature string, rows long, nonnull long")
-    return cats, tots
-
-
-def profile_baseline(numeric: DataFrame | None, categorical: "DataFrame | CategoryCounts | None",
+def profile_baseline(numeric: "DataFrame | ValueCounts | None", categorical: "DataFrame | CategoryCounts | None",
                      buckets: int = BUCKETS, approximate_eps: float | None = None,
                      path: str | None = None) -> BaselineProfile:
     """Profile baseline long tables (group columns none) and store the profile at ``path``.
 
-    ``numeric``: ``(feature, x)``; ``categorical``: ``(feature, category)`` or its
-    :class:`CategoryCounts`. Parts are
-    written in dependency order (counts, then edges, then bins) and later parts are
-    computed from the written ones, so the baseline is scanned once. With
-    ``approximate_eps`` the edges come from a bounded-memory sketch instead of exact
-    order statistics. Without ``path`` the profile goes to a scratch folder of the run.
+    ``numeric``: ``(feature, x)``, or its stored :class:`ValueCounts`; ``categorical``:
+    ``(feature, category)`` or its :class:`CategoryCounts`. Later parts are computed from the
+    written ones, so the baseline is scanned once. With ``approximate_eps`` the edges come
+    from a bounded-memory sketch of the ``(feature, x)`` rows and no values are counted, so
+    such a profile has no KS test. Without ``path`` the profile goes to a scratch folder of the run.
     """
-    spark = (numeric if numeric is not None else _frame(categorical)).sparkSession
+    spark = (_frame(numeric) if numeric is not None else _frame(categorical)).sparkSession
     path = path or run_path(spark, "scratch", f"profile-{uuid.uuid4().hex[:12]}")
 
     def keep(df: DataFrame, name: str) -> DataFrame:
         return write_and_read(spark, df, f"{path}/{name}")
 
-    if numeric is not None:
-        all_values = keep(counts_with_nulls(numeric, []), "values_with_nulls")
-        values = keep(non_null_counts(all_values), "values")
-        totals = keep(totals_from_counts(all_values, []), "numeric_totals")
-        if approximate_eps is None:
-            edges = quantile_edges_from_counts(values, totals, buckets)
-        else:
-            approx = approximate_edges(numeric, approximate_eps, buckets)
-            edges = (totals.select("feature").join(approx, "feature", "left")
-                     .select("feature", "edges", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
-        edges = keep(edges, "edges")
-        bins = keep(bin_table_counts(values, totals, edges, [], buckets), "bins")
-    else:
-        values = keep(spark.createDataFrame([], "feature string, x double, cnt long"), "values")
-        totals = keep(spark.createDataFrame([], "feature string, rows long, nonnull long"), "numeric_totals")
+    values = None
+    if numeric is None:
         edges = keep(spark.createDataFrame([], "feature string, edges array<double>, n long"), "edges")
         bins = keep(spark.createDataFrame(
             [], "feature string, bin int, n long, rows long, nonnull long, in_range long"), "bins")
+    elif approximate_eps is None:
+        if not isinstance(numeric, ValueCounts):
+            numeric = ValueCounts(keep(counts_with_nulls(numeric, []), "values"))
+        values = numeric.counts
+        edges = keep(quantile_edges_from_counts(values, numeric.all_counts, buckets), "edges")
+        bins = keep(bin_table(numeric.all_counts, edges, [], buckets), "bins")
+    else:
+        edges = keep(approximate_edges(numeric, approximate_eps, buckets), "edges")
+        bins = keep(bin_table(numeric, edges, [], buckets), "bins")
+    totals = keep(bins.select("feature", "rows", "nonnull").distinct(), "numeric_totals")
     if categorical is not None:
         cc = categorical if isinstance(categorical, CategoryCounts) else category_counts(categorical, [])
         cc = CategoryCounts(keep(cc.all_counts, "categories_with_nulls"))
-        cats = keep(cc.counts, "categories")
-        cat_totals = keep(cc.totals, "categorical_totals")
+        cats, cat_totals = cc.counts, keep(cc.totals, "categorical_totals")
     else:
-        empty_cats, empty_tots = _empty_categorical(spark)
-        cats, cat_totals = keep(empty_cats, "categories"), keep(empty_tots, "categorical_totals")
-    return BaselineProfile(edges, bins, values, totals, cats, cat_totals, buckets)
+        cats = spark.createDataFrame([], "feature string, category string, cnt long")
+        cat_totals = keep(spark.createDataFrame([], "feature string, rows long, nonnull long"), "categorical_totals")
+    return BaselineProfile(edges, bins, totals, keep(cats, "categories"), cat_totals, values, buckets)
 
 
 # --------------------------------------------------------------------------- numeric PSI / JS
@@ -430,10 +447,12 @@ def category_table_counts(counts: DataFrame, totals: DataFrame, profile: Baselin
 def categorical_divergence(categories: DataFrame, group_cols: list[str],
                            undefined_js: str = "null") -> DataFrame:
     """``(group..., feature, psi, js)`` from :func:`category_table`."""
-    per = Window.partitionBy(*group_cols, "feature")
-    pn = F.try_divide(F.col("p"), F.sum("p").over(per))
-    qn = F.try_divide(F.col("q"), F.sum("q").over(per))
-    terms = categories.select(
+    keys = [*group_cols, "feature"]
+    # Joined sums, not a window: a feature with very many categories stays spread over tasks.
+    sums = categories.groupBy(*keys).agg(F.sum("p").alias("_sum_p"), F.sum("q").alias("_sum_q"))
+    pn = F.try_divide(F.col("p"), F.col("_sum_p"))
+    qn = F.try_divide(F.col("q"), F.col("_sum_q"))
+    terms = categories.join(sums, keys).select(
         *group_cols, "feature", "nonnull_p", "nonnull_q",
         ((F.col("q") - F.col("p")) * F.log(F.col("q") / F.col("p"))).alias("_psi"),
         pn.alias("_pn"), qn.alias("_qn"))
@@ -452,11 +471,14 @@ def categorical_divergence(categories: DataFrame, group_cols: list[str],
 # --------------------------------------------------------------------------- KS
 
 
-def ks_statistic(batch_long: DataFrame, profile: BaselineProfile, group_cols: list[str]) -> DataFrame:
-    """``(group..., feature, d, n, m)``: the largest gap between the baseline and batch ECDFs."""
-    all_counts = counts_with_nulls(batch_long, group_cols)
-    return ks_statistic_counts(non_null_counts(all_counts), totals_from_counts(all_counts, group_cols),
-                               profile, group_cols)
+def ks_statistic(batch: "DataFrame | ValueCounts", profile: BaselineProfile, group_cols: list[str]) -> DataFrame:
+    """``(group..., feature, d, n, m)``: the largest gap between the baseline and batch ECDFs.
+
+    ``batch`` is ``(group..., feature, x)`` or its stored :class:`ValueCounts`.
+    """
+    if not isinstance(batch, ValueCounts):
+        batch = ValueCounts(counts_with_nulls(batch, group_cols))
+    return ks_statistic_counts(batch.counts, batch.totals, profile, group_cols)
 
 
 def ks_statistic_counts(batch_counts: DataFrame, totals: DataFrame, profile: BaselineProfile,
@@ -516,30 +538,31 @@ def ks_pvalues(stat: DataFrame, method: str = "asymptotic") -> DataFrame:
 # --------------------------------------------------------------------------- report and summary
 
 
-def drift_report(profile: BaselineProfile, group_cols: list[str], numeric: DataFrame | None = None,
+def drift_report(profile: BaselineProfile, group_cols: list[str], numeric: "DataFrame | ValueCounts | None" = None,
                  categorical: "DataFrame | CategoryCounts | None" = None, ks_method: str = "asymptotic",
                  undefined_js: str = "null") -> DataFrame:
     """``(group..., feature, kind, psi, ks_p, js, out_of_range_share, null_share)``.
 
-    ``numeric``: batch ``(group..., feature, x)``; ``categorical``: batch
-    ``(group..., feature, category)`` or its :class:`CategoryCounts`. Categorical rows get ``ks_p = 1`` and an
+    ``numeric``: batch ``(group..., feature, x)`` or its stored :class:`ValueCounts`; ``categorical``:
+    batch ``(group..., feature, category)`` or its :class:`CategoryCounts`. Categorical rows get ``ks_p = 1`` and an
     out-of-range share of 0. The batches are reduced once to value counts and
     totals, written to the run's scratch folder; every metric is computed from those
     counts, so the input is scanned once whatever the number of metrics.
     """
-    spark = (numeric if numeric is not None else _frame(categorical)).sparkSession
+    spark = (_frame(numeric) if numeric is not None else _frame(categorical)).sparkSession
     scratch = run_path(spark, "scratch", f"counts-{uuid.uuid4().hex[:12]}")
     keys = [*group_cols, "feature"]
     parts = []
     if numeric is not None:
-        all_counts = write_and_read(spark, counts_with_nulls(numeric, group_cols), f"{scratch}/numeric")
-        counts = non_null_counts(all_counts)
-        totals = write_and_read(spark, totals_from_counts(all_counts, group_cols), f"{scratch}/numeric_totals")
-        bins = bin_table_counts(counts, totals, profile.edges, group_cols, profile.buckets)
+        if not isinstance(numeric, ValueCounts):
+            numeric = ValueCounts(write_and_read(spark, counts_with_nulls(numeric, group_cols), f"{scratch}/numeric"))
+        bins = write_and_read(spark, bin_table(numeric.all_counts, profile.edges, group_cols, profile.buckets),
+                              f"{scratch}/bins")
+        totals = bins.where(F.col("bin") == 0).select(*keys, "rows", "nonnull")
         div = numeric_divergence(bins, profile, group_cols, undefined_js)
         oor = shares_view(bins, group_cols).groupBy(*keys).agg(
             F.max("out_of_range_share").alias("out_of_range_share"))
-        ks = ks_pvalues(ks_statistic_counts(counts, totals, profile, group_cols), ks_method)
+        ks = ks_pvalues(ks_statistic_counts(numeric.counts, totals, profile, group_cols), ks_method)
         parts.append(
             totals.join(div, keys, "left").join(ks.select(*keys, "ks_p"), keys, "left")
             .join(oor, keys, "left")
@@ -564,8 +587,8 @@ def drift_report(profile: BaselineProfile, group_cols: list[str], numeric: DataF
     return out
 
 
-def _frame(categorical: "DataFrame | CategoryCounts") -> DataFrame:
-    return categorical.counts if isinstance(categorical, CategoryCounts) else categorical
+def _frame(values: "DataFrame | ValueCounts | CategoryCounts") -> DataFrame:
+    return values if isinstance(values, DataFrame) else values.all_counts
 
 
 def _strict_mean(c: str) -> Column:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwatch.operators import drift
+from driftwatch.session import run_path
+from driftwatch.sources.sinks import write_and_read
 
 
 def missing_counts(df: DataFrame, table_name: str) -> DataFrame:
@@ -115,8 +118,7 @@ def box_stats(df: DataFrame, feature: str, group: str) -> DataFrame:
     fences = qs.withColumn("_lo", F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))) \
                .withColumn("_hi", F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")))
     inside = (F.col("x") >= F.col("_lo")) & (F.col("x") <= F.col("_hi"))
-    counts = drift.value_counts(long, ["grp"])
-    whiskers = (counts.join(fences.select("grp", "_lo", "_hi"), "grp")
+    whiskers = (cum.join(fences.select("grp", "_lo", "_hi"), "grp")
                 .groupBy("grp").agg(F.min(F.when(inside, F.col("x"))).alias("whisker_lo"),
                                     F.max(F.when(inside, F.col("x"))).alias("whisker_hi"),
                                     F.sum(F.when(~inside, F.col("cnt")).otherwise(0)).alias("n_outliers")))
@@ -155,7 +157,10 @@ def pairwise_correlation(df: DataFrame, columns: list[str], pairs: list[tuple[st
     # Columns are picked by position: generated names may differ only in case.
     values = df.select(*[F.col("`" + c.replace("`", "``") + "`").cast("double").alias(v)
                          for c, v in zip(columns, names)])
+    spark = df.sparkSession
     partials = values.mapInPandas(lambda it: partition_moments(it, names, pair_idx), PARTIAL_SCHEMA)
+    # Both aggregations below read the written partials, so the rows are reduced once.
+    partials = write_and_read(spark, partials, run_path(spark, "scratch", f"moments-{uuid.uuid4().hex[:12]}"))
     n = F.col("n").cast("double")
     pooled = partials.groupBy("i", "j").agg(
         (F.sum(n * F.col("mx")) / F.sum(n)).alias("_mx"), (F.sum(n * F.col("my")) / F.sum(n)).alias("_my"))
@@ -168,7 +173,6 @@ def pairwise_correlation(df: DataFrame, columns: list[str], pairs: list[tuple[st
                F.sum(F.col("myy") + n * dy * dy).alias("myy"), F.sum(F.col("cxy") + n * dx * dy).alias("cxy"),
                F.min("xlo").alias("xlo"), F.max("xhi").alias("xhi"),
                F.min("ylo").alias("ylo"), F.max("yhi").alias("yhi")))
-    spark = df.sparkSession
     grid = spark.createDataFrame([(i, j, a, b) for (i, j), (a, b) in zip(pair_idx, pairs)],
                                  "i int, j int, x string, y string")
     varying = (F.col("xlo") < F.col("xhi")) & (F.col("ylo") < F.col("yhi"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.functions import cleaning
 from driftwatch.functions.keyed_random import uniform
+from driftwatch.operators import drift
 from driftwatch.operators.ranking import number_copies, row_hash, running_sum
 from driftwatch.sources.tables import CATEGORICAL_COLUMNS, NUMERIC_FEATURES, require_columns
 
@@ -117,6 +118,25 @@ def prepare_customers(df: DataFrame, vocabulary: Vocabulary, keep_columns: list[
     )
 
 
+def customer_counts(raw: DataFrame, group_cols: list[str], numeric: bool = True, categorical: bool = True) -> DataFrame:
+    """Counts of every value of raw customer rows, as :func:`drift.column_counts` gives them, in one pass."""
+    rows = prepare_customers(raw, Vocabulary((), ()), keep_columns=[*group_cols, *CATEGORICAL_COLUMNS])
+    return drift.column_counts(rows, group_cols, NUMERIC_FEATURES if numeric else [],
+                               CATEGORICAL_COLUMNS if categorical else [])
+
+
+def split_counts(counts: DataFrame, levels: DataFrame,
+                 group_cols: list[str]) -> tuple[drift.ValueCounts, drift.CategoryCounts]:
+    """The numbers' and the indicators' part of stored :func:`customer_counts`.
+
+    ``levels`` is the stored vocabulary; each of its kept levels gives one indicator.
+    """
+    is_number = F.col("feature").isin(NUMERIC_FEATURES)
+    numbers = counts.where(is_number).select(*group_cols, "feature", "x", "cnt")
+    texts = counts.where(~is_number).select(*group_cols, "feature", "category", "cnt")
+    return drift.ValueCounts(numbers), drift.level_counts(texts, levels.where("kept"), group_cols)
+
+
 def unmapped_label_count(df: DataFrame, label_col: str = "Churn") -> int:
     """Rows whose label is neither ``Yes`` nor ``No`` after stripping (null included)."""
     return df.where(~cleaning.label_is_mapped(F.col(label_col))).count()

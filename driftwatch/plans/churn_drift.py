@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from driftwatch.operators import drift
 from driftwatch.operators.failure import (
     INTERCEPT, align_features, failure_probability, metric_map, metric_rows, weight_list)
-from driftwatch.operators.prepare import Vocabulary, prepare_customers
+from driftwatch.operators.prepare import Vocabulary, customer_counts, prepare_customers, split_counts
 from driftwatch.operators.stats import feature_stats as _feature_stats
 from driftwatch.session import fresh_path, path_exists, run_path
 from driftwatch.sources.tables import NUMERIC_FEATURES, read_table
@@ -30,16 +30,11 @@ BATCH = ["batch_id"]
 
 @dataclass
 class ChurnInputs:
-    """Prepared baseline and batches in long form, and the baseline profile."""
+    """The indicator vocabulary, the baseline's profile and the batches' numbers in long form."""
 
     vocabulary: Vocabulary
-    baseline: DataFrame
-    batches: DataFrame
-    base_numeric: DataFrame
-    base_categorical: drift.CategoryCounts
-    batch_numeric: DataFrame
-    batch_categorical: drift.CategoryCounts
     profile: drift.BaselineProfile
+    batch_numeric: DataFrame
 
 
 def _stage_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
@@ -63,31 +58,44 @@ def prepared_baseline(spark: SparkSession, data_dir: str, vocabulary: Vocabulary
 
 
 def prepared_batches(spark: SparkSession, data_dir: str, vocabulary: Vocabulary) -> DataFrame:
-    raw = read_table(spark, data_dir, "batch_rows")
+    """Prepared batch rows, each ``row_id`` once."""
+    raw = read_table(spark, data_dir, "batch_rows").dropDuplicates(["row_id"])
     return prepare_customers(raw, vocabulary, keep_columns=["row_id", "batch_id", "arrived_at"],
                              unknown_label_null=True)
 
 
-def churn_inputs(spark: SparkSession, data_dir: str, approximate_eps: float | None = None) -> ChurnInputs:
-    """Prepared baseline and batches, and the baseline profile.
+def _numbers(spark: SparkSession, data_dir: str, table: str, group_cols: list[str]) -> DataFrame:
+    rows = prepare_customers(read_table(spark, data_dir, table), Vocabulary((), ()), keep_columns=group_cols)
+    return drift.numeric_long(rows, group_cols, NUMERIC_FEATURES)
+
+
+def value_counts(spark: SparkSession, data_dir: str, table: str, group_cols: list[str], numeric: bool = True,
+                 categorical: bool = True) -> tuple[drift.ValueCounts, drift.CategoryCounts]:
+    """Counts of a customer table's numbers and of its true/false indicators.
 
-    The profile is computed once per run and stored; later jobs of the run read the
-    stored tables, which also keeps their plans short.
+    One pass over the table counts all columns asked for. The counts are written once per run;
+    every metric is computed from them.
     """
-    vocab, baseline = prepared_baseline(spark, data_dir)
-    batches = prepared_batches(spark, data_dir, vocab)
-    base_num = drift.numeric_long(baseline, [], NUMERIC_FEATURES)
-    base_cat = drift.indicator_counts(baseline, [], vocab.keys())
-    batch_num = drift.numeric_long(batches, BATCH, NUMERIC_FEATURES)
-    batch_cat = drift.indicator_counts(batches, BATCH, vocab.keys())
-    name = "profile" if approximate_eps is None else f"profile-approx-{approximate_eps:g}"
-    path = _stage_path(spark, data_dir, name)
+    path = _stage_path(spark, data_dir, f"{table}_counts")
+    if not (numeric and categorical or path_exists(spark, f"{path}/_SUCCESS")):
+        path += "_numeric" if numeric else "_categorical"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        counts = customer_counts(read_table(spark, data_dir, table), group_cols, numeric, categorical)
+        counts.write.mode("overwrite").parquet(path)
+    levels = baseline_vocabulary(spark, data_dir).to_frame(spark)
+    return split_counts(spark.read.parquet(path), levels, group_cols)
+
+
+def churn_inputs(spark: SparkSession, data_dir: str) -> ChurnInputs:
+    """The baseline profile, computed once per run and stored, and the batches' numbers."""
+    path = _stage_path(spark, data_dir, "profile")
+    numbers, indicators = value_counts(spark, data_dir, "churn_records", [])
     if path_exists(spark, f"{path}/_COMPLETE"):
-        profile = drift.BaselineProfile.load(spark, path)
+        profile = drift.BaselineProfile.load(spark, path, numbers.counts)
     else:
-        profile = drift.profile_baseline(base_num, base_cat, approximate_eps=approximate_eps, path=path)
+        profile = drift.profile_baseline(numbers, indicators, path=path)
         spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}/_COMPLETE")
-    return ChurnInputs(vocab, baseline, batches, base_num, base_cat, batch_num, batch_cat, profile)
+    return ChurnInputs(baseline_vocabulary(spark, data_dir), profile, _numbers(spark, data_dir, "batch_rows", BATCH))
 
 
 # --------------------------------------------------------------------------- profile
@@ -119,7 +127,8 @@ def batch_bin_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline and batch shares of every indicator category over their union."""
     inputs = churn_inputs(spark, data_dir)
-    return drift.category_table(inputs.batch_categorical, inputs.profile, BATCH).select(
+    _, indicators = value_counts(spark, data_dir, "batch_rows", BATCH, numeric=False)
+    return drift.category_table(indicators, inputs.profile, BATCH).select(
         "batch_id", "feature", "category", "p", "q")
 
 
@@ -140,44 +149,43 @@ def js_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def psi_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of every indicator feature for every batch over the union of categories."""
     inputs = churn_inputs(spark, data_dir)
-    cats = drift.category_table(inputs.batch_categorical, inputs.profile, BATCH)
+    _, indicators = value_counts(spark, data_dir, "batch_rows", BATCH, numeric=False)
+    cats = drift.category_table(indicators, inputs.profile, BATCH)
     return drift.categorical_divergence(cats, BATCH).select("batch_id", "feature", "psi")
 
 
 def js_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jensen-Shannon distance of every indicator feature for every batch."""
     inputs = churn_inputs(spark, data_dir)
-    cats = drift.category_table(inputs.batch_categorical, inputs.profile, BATCH)
+    _, indicators = value_counts(spark, data_dir, "batch_rows", BATCH, numeric=False)
+    cats = drift.category_table(indicators, inputs.profile, BATCH)
     return drift.categorical_divergence(cats, BATCH).select("batch_id", "feature", "js")
 
 
 def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest ECDF gap between the baseline and each batch, per numeric feature."""
     inputs = churn_inputs(spark, data_dir)
-    return drift.ks_statistic(inputs.batch_numeric, inputs.profile, BATCH)
+    numbers, _ = value_counts(spark, data_dir, "batch_rows", BATCH, categorical=False)
+    return drift.ks_statistic(numbers, inputs.profile, BATCH)
 
 
 def ks_pvalue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Asymptotic two-sample KS p-value per batch and feature; 1 for indicator features."""
     inputs = churn_inputs(spark, data_dir)
-    numeric = drift.ks_pvalues(drift.ks_statistic(inputs.batch_numeric, inputs.profile, BATCH))
-    categorical = (inputs.batch_categorical.totals
+    numbers, indicators = value_counts(spark, data_dir, "batch_rows", BATCH)
+    numeric = drift.ks_pvalues(drift.ks_statistic(numbers, inputs.profile, BATCH))
+    categorical = (indicators.totals
                    .select("batch_id", "feature", F.lit(1.0).alias("ks_p")))
     return numeric.select("batch_id", "feature", "ks_p").unionByName(categorical)
 
 
-def report(inputs: ChurnInputs, ks_method: str = "asymptotic") -> DataFrame:
-    """The drift report of every batch and feature (lazy)."""
-    return drift.drift_report(inputs.profile, BATCH, inputs.batch_numeric, inputs.batch_categorical,
-                              ks_method=ks_method)
-
-
 def stored_report(spark: SparkSession, data_dir: str, inputs: ChurnInputs | None = None) -> DataFrame:
     """The drift report, written once per run keyed by batch and read back by later jobs."""
     path = _stage_path(spark, data_dir, "drift_report")
     if not path_exists(spark, f"{path}/_SUCCESS"):
         inputs = inputs or churn_inputs(spark, data_dir)
-        report(inputs).repartition("batch_id").write.mode("overwrite").parquet(path)
+        report = drift.drift_report(inputs.profile, BATCH, *value_counts(spark, data_dir, "batch_rows", BATCH))
+        report.repartition("batch_id").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -200,15 +208,15 @@ def drift_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample std, min, max and quartiles of every numeric feature per batch."""
-    inputs = churn_inputs(spark, data_dir)
-    return _feature_stats(inputs.batch_numeric, BATCH)
+    numbers, _ = value_counts(spark, data_dir, "batch_rows", BATCH, categorical=False)
+    return _feature_stats(numbers, BATCH)
 
 
 def batch_metrics(spark: SparkSession, data_dir: str, inputs: ChurnInputs) -> tuple[DataFrame, DataFrame]:
     """Long metric vector of every batch and its drift summary."""
     rep = stored_report(spark, data_dir, inputs)
     summary = drift.risk_summary(rep, BATCH)
-    stats = _feature_stats(inputs.batch_numeric, BATCH)
+    stats = _feature_stats(value_counts(spark, data_dir, "batch_rows", BATCH)[0], BATCH)
     return metric_rows(rep, summary, stats), summary
 
 
@@ -223,8 +231,8 @@ def align_failure_features(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = churn_inputs(spark, data_dir)
     weights = read_table(spark, data_dir, "failure_weights")
     _, pairs = weight_list(weights)
-    metrics, _ = batch_metrics(spark, data_dir, inputs)
-    return align_features(metrics, inputs.batches, [name for name, _ in pairs])
+    metrics, summary = batch_metrics(spark, data_dir, inputs)
+    return align_features(metrics, summary, [name for name, _ in pairs])
 
 
 def predict_batch_failure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +246,7 @@ def failure_predictions(spark: SparkSession, data_dir: str, inputs: ChurnInputs,
     """``(batch_id, drift_risk_score, failure_probability)`` from the deployed coefficients."""
     _, pairs = weight_list(weights)
     metrics, summary = batch_metrics(spark, data_dir, inputs)
-    aligned = align_features(metrics, inputs.batches, [name for name, _ in pairs])
+    aligned = align_features(metrics, summary, [name for name, _ in pairs])
     prob = failure_probability(aligned, weights)
     return (summary.select("batch_id", "drift_risk_score")
             .join(prob.select("batch_id", "failure_probability"), "batch_id", "left"))
@@ -255,20 +263,24 @@ __all__ = [
 # --------------------------------------------------------------------------- approximate profile
 
 
+def approximate_profile(spark: SparkSession, data_dir: str, eps: float) -> drift.BaselineProfile:
+    """Edges and bins of the baseline's numbers from a sketch with rank error ``eps``."""
+    return drift.profile_baseline(_numbers(spark, data_dir, "churn_records", []), None, approximate_eps=eps)
+
+
 def approximate_quantile_edges(spark: SparkSession, data_dir: str, eps: float = 0.001) -> DataFrame:
     """Eleven approximate quantile edges per numeric feature, within rank error ``eps``.
 
     Memory per feature is bounded by the quantile sketch, so the profile scales to
     baselines far too large for exact order statistics; min and max stay exact.
     """
-    inputs = churn_inputs(spark, data_dir, approximate_eps=eps)
-    return inputs.profile.edges.select("feature", "edges", "n")
+    return approximate_profile(spark, data_dir, eps).edges.select("feature", "edges", "n")
 
 
 def approximate_drift_report(spark: SparkSession, data_dir: str, eps: float = 0.001) -> DataFrame:
     """PSI and JS per batch and numeric feature over approximate baseline quantile edges."""
-    inputs = churn_inputs(spark, data_dir, approximate_eps=eps)
-    bins = drift.bin_table(inputs.batch_numeric, inputs.profile.edges, BATCH)
-    div = drift.numeric_divergence(bins, inputs.profile, BATCH)
-    return (div.join(F.broadcast(inputs.profile.edges.select("feature", "edges")), "feature")
+    profile = approximate_profile(spark, data_dir, eps)
+    bins = drift.bin_table(_numbers(spark, data_dir, "batch_rows", BATCH), profile.edges, BATCH)
+    return (drift.numeric_divergence(bins, profile, BATCH)
+            .join(F.broadcast(profile.edges.select("feature", "edges")), "feature")
             .select("batch_id", "feature", "edges", "psi", "js"))

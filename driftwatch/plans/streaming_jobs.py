@@ -1,8 +1,8 @@
 """The streaming monitors as jobs over a data folder.
 
 The baseline profile, vocabulary and model are prepared once before the stream
-starts; the stream then reads the arriving table's files. A stream's state (landed
-rows, checkpoint, results) lives in the run folder under a key of its data folder, so
+starts; the stream then reads the arriving table's files. A stream's state (stored
+counts, checkpoint, results) lives in the run folder under a key of its data folder, so
 a second call on the same folder resumes it and a call on another folder starts anew.
 """
 

@@ -3,9 +3,10 @@
 Each job reads a folder of Parquet files as a stream and handles every
 micro-batch with ``foreachBatch``:
 
-1. the micro-batch's rows land in ``landed/epoch=<id>``;
-2. the keys it touches (batches, days) are recomputed from all landed rows of
-   those keys, against a baseline profile that was fixed before the stream began;
+1. the micro-batch is reduced to counts, stored in ``counts/epoch=<id>``;
+2. the groups it touches (batches, days) are compared anew from the sums of their
+   counts, against a baseline profile that was fixed before the stream began; rows
+   that arrived earlier are not read again;
 3. the new results go to ``<result>/epoch=<id>``.
 
 Writes are keyed by the epoch id and overwrite only that epoch's folder, so a
@@ -23,12 +24,13 @@ from driftwatch.functions.cleaning import zoneless
 from driftwatch.operators import drift
 from driftwatch.operators.failure import align_features, failure_probability, metric_rows, weight_list
 from driftwatch.operators.models import ChurnModel
-from driftwatch.operators.prepare import Vocabulary, prepare_customers
+from driftwatch.operators.prepare import Vocabulary, customer_counts, prepare_customers, split_counts
 from driftwatch.operators.stats import feature_stats
 from driftwatch.session import path_exists
-from driftwatch.sources.tables import NUMERIC_FEATURES, SCHEMAS
+from driftwatch.sources.sinks import write_and_read
+from driftwatch.sources.tables import SCHEMAS
 
-LANDED = "landed"
+COUNTS = "counts"
 
 
 def _epoch_path(root: str, name: str, epoch: int) -> str:
@@ -58,25 +60,34 @@ def _run(spark: SparkSession, source: str, schema_name: str, root: str, handle,
         raise RuntimeError(str(query.exception()))
 
 
-def _landed_rows(spark: SparkSession, root: str, schema_name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[schema_name]).parquet(f"{root}/{LANDED}")
+def _add_counts(spark: SparkSession, root: str, epoch: int, counts: DataFrame, keys: list[str],
+                amounts: list[str]) -> DataFrame:
+    """Store a micro-batch's counts; return the sums over all epochs for the groups that it touched.
+
+    The first of ``keys`` names the group. A repeated epoch replaces its own counts, so none
+    is added twice, and no row that arrived before is read again.
+    """
+    path = _epoch_path(root, COUNTS, epoch)
+    counts.write.mode("overwrite").parquet(path)
+    # An interrupted write can leave a folder without data, which has no schema of its own.
+    touched = spark.read.schema(counts.schema).parquet(path).select(keys[0]).distinct()
+    stored = spark.read.schema(counts.schema).parquet(f"{root}/{COUNTS}")
+    return (stored.join(touched, keys[0], "left_semi").groupBy(*keys)
+            .agg(*[F.sum(c).alias(c) for c in amounts]))
 
 
 # --------------------------------------------------------------------------- batch drift summaries
 
 
-def batch_summaries(rows: DataFrame, vocabulary: Vocabulary, profile: drift.BaselineProfile,
+def batch_summaries(counts: DataFrame, levels: DataFrame, profile: drift.BaselineProfile,
                     weights: DataFrame) -> DataFrame:
-    """``(batch_id, mean_psi, max_psi, mean_js, drift_risk_score, failure_probability)`` of raw rows."""
-    prepared = prepare_customers(rows, vocabulary, keep_columns=["row_id", "batch_id", "arrived_at"],
-                                 unknown_label_null=True)
-    numeric = drift.numeric_long(prepared, ["batch_id"], NUMERIC_FEATURES)
-    rep = drift.drift_report(profile, ["batch_id"], numeric,
-                             drift.indicator_counts(prepared, ["batch_id"], vocabulary.keys()))
+    """``(batch_id, mean_psi, max_psi, mean_js, drift_risk_score, failure_probability)`` from customer counts."""
+    numbers, indicators = split_counts(counts, levels, ["batch_id"])
+    rep = drift.drift_report(profile, ["batch_id"], numbers, indicators)
     summary = drift.risk_summary(rep, ["batch_id"])
-    metrics = metric_rows(rep, summary, feature_stats(numeric, ["batch_id"]))
+    metrics = metric_rows(rep, summary, feature_stats(numbers, ["batch_id"]))
     _, pairs = weight_list(weights)
-    prob = failure_probability(align_features(metrics, prepared, [n for n, _ in pairs]), weights)
+    prob = failure_probability(align_features(metrics, summary, [n for n, _ in pairs]), weights)
     return (summary.join(prob.select("batch_id", "failure_probability"), "batch_id", "left")
             .select("batch_id", "mean_psi", "max_psi", "mean_js", "drift_risk_score", "failure_probability"))
 
@@ -87,12 +98,13 @@ def stream_batch_summaries(spark: SparkSession, source: str, root: str, vocabula
     """Keep a per-batch drift summary and failure probability over rows arriving at ``source``."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(_epoch_path(root, LANDED, epoch))
-        touched = batch.select("batch_id").distinct()
-        rows = _landed_rows(spark, root, "batch_rows").join(touched, "batch_id", "left_semi")
-        batch_summaries(rows, vocabulary, profile, weights).write.mode("overwrite").parquet(
+        counts = _add_counts(spark, root, epoch, customer_counts(batch, ["batch_id"]),
+                             ["batch_id", "feature", "x", "category"], ["cnt"])
+        counts = write_and_read(spark, counts, _epoch_path(root, "touched", epoch))
+        batch_summaries(counts, levels, profile, weights).write.mode("overwrite").parquet(
             _epoch_path(root, "summary", epoch))
 
+    levels = vocabulary.to_frame(spark)
     _run(spark, source, "batch_rows", root, handle, max_files, available_now)
     return latest_by_key(spark, f"{root}/summary", ["batch_id"])
 
@@ -105,16 +117,12 @@ def stream_daily_psi(spark: SparkSession, source: str, root: str, profile: drift
     """Keep each day's PSI of the event value (days from ``baseline_end`` on) as events arrive."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(_epoch_path(root, LANDED, epoch))
-        later = F.col("ts") >= zoneless(baseline_end)
-        touched = batch.where(later).select(F.to_date("ts").alias("day")).distinct()
-        rows = (_landed_rows(spark, root, "events").where(later).withColumn("day", F.to_date("ts"))
-                .join(touched, "day", "left_semi"))
-        numeric = drift.numeric_long(rows, ["day"], ["value"])
-        bins = drift.bin_table(numeric, profile.edges, ["day"])
-        div = drift.numeric_divergence(bins, profile, ["day"])
-        totals = drift.feature_totals(numeric, ["day"], "x").where(F.col("nonnull") > 0)
-        (totals.join(div, ["day", "feature"]).select("day", F.col("nonnull").alias("n_rows"), "psi")
+        rows = batch.where(F.col("ts") >= zoneless(baseline_end)).withColumn("day", F.to_date("ts"))
+        new = drift.bin_table(drift.numeric_long(rows, ["day"], ["value"]), profile.edges, ["day"])
+        bins = _add_counts(spark, root, epoch, new, ["day", "feature", "bin"], ["n", "rows", "nonnull", "in_range"])
+        totals = bins.where((F.col("bin") == 0) & (F.col("nonnull") > 0)).select("day", "feature", "nonnull")
+        (totals.join(drift.numeric_divergence(bins, profile, ["day"]), ["day", "feature"])
+         .select("day", F.col("nonnull").alias("n_rows"), "psi")
          .write.mode("overwrite").parquet(_epoch_path(root, "daily_psi", epoch)))
 
     _run(spark, source, "events", root, handle, max_files, available_now)

@@ -1,12 +1,15 @@
 """Removal of repeated runs of lines across documents.
 
-Every document is a sequence of line identities. Prefix doubling groups the suffixes of all
-sequences by their first 1, 2, 4, ... lines: a suffix's group for twice the length follows
-from its own group and that of the suffix so many lines later. Suffixes that are alone in
-their group are settled and leave the work, so each round handles only what still repeats.
-A group is an interval of the suffix array whose longest common prefix has at least that many
-lines. Consecutive starts of such intervals make up the maximal repeated runs, of which all
-but the first occurrence are deleted.
+Every document is a sequence of line identities. A maximal repeated run is one that occurs more
+than once and can't be made longer without losing an occurrence. Of those with enough characters
+all but the first occurrence are deleted.
+
+Such runs can be of any length, but need not be compared at full length: each of them is covered
+by its shortest parts that have enough characters themselves. One part starts at each line and
+goes on until it has enough, another ends at each line and starts as late as it can. Where a part
+begins and ends depends on nothing but its own lines, so copies of a run have the same parts, and
+a part that occurred before lies in a run that did. Lines that occur once are settled at the
+start; no repeated run holds them.
 """
 
 from __future__ import annotations
@@ -16,11 +19,10 @@ from pyspark.sql import functions as F
 
 from driftwatch.llm.common import durable, packed
 
-MAX_WINDOW = 4
 MIN_CHARS = 40
 
 
-def _suffixes(rows: DataFrame, text: Column) -> DataFrame:
+def _lines(rows: DataFrame, text: Column) -> DataFrame:
     """One row per line that isn't blank: its place among those lines."""
     lines = F.transform(F.split(text, "\n"), lambda line: F.struct(
         F.xxhash64(line).alias("name1"), F.xxhash64(F.lit("line"), line).alias("name2"),
@@ -29,36 +31,46 @@ def _suffixes(rows: DataFrame, text: Column) -> DataFrame:
         "doc", "place", "x.*")
 
 
-def repeated_lines(rows: DataFrame, text: Column, max_window: int = MAX_WINDOW,
-                   min_chars: int = MIN_CHARS) -> DataFrame:
+def _shortest_parts(lines: DataFrame, min_chars: int) -> DataFrame:
+    """Runs of neighbouring lines with ``min_chars`` characters that lose them without their last
+    or without their first line: ``doc``, places ``start`` and ``stop``, and two hashes."""
+    doc = Window.partitionBy("doc")
+    lines = lines.withColumn("end", F.sum("chars").over(doc.orderBy("place"))).withColumn("begin", F.col("end") - F.col("chars"))
+    # A line has a character at least, so these frames hold min_chars lines at most.
+    from_here = doc.orderBy("begin").rangeBetween(0, max(min_chars, 1) - 1)
+    up_to_here = doc.orderBy("end").rangeBetween(1 - max(min_chars, 1), 0)
+    run = F.struct("place", "begin", "end", "name1", "name2")
+    parts = lines.select("doc", "chars", F.collect_list(run).over(from_here).alias("ahead"),
+                         F.collect_list(run).over(up_to_here).alias("behind"))
+    size = lambda part: F.element_at(part, -1)["end"] - F.element_at(part, 1)["begin"]
+    whole = lambda part: F.element_at(part, -1)["place"] - F.element_at(part, 1)["place"] == F.size(part) - 1
+    # A part that is shortest from both sides is taken once.
+    found = F.array(F.when(size("ahead") >= min_chars, F.col("ahead")),
+                    F.when(size("behind") - F.col("chars") >= min_chars, F.col("behind")))
+    return (parts.select("doc", F.explode(found).alias("part")).where(F.col("part").isNotNull() & whole("part"))
+            .select("doc", F.element_at("part", 1)["place"].alias("start"), F.element_at("part", -1)["place"].alias("stop"),
+                    F.xxhash64("part.name1").alias("name1"), F.xxhash64("part.name2").alias("name2")))
+
+
+def repeated_lines(rows: DataFrame, text: Column, min_chars: int = MIN_CHARS) -> DataFrame:
     """Lines to delete: ``doc`` and ``place``, the line's number among those that aren't blank.
 
     ``rows`` has one row per document with a sortable ``doc``; the first occurrence is the one
-    in the smallest ``doc``. A run counts when up to ``max_window`` of its lines in a row (1,
-    2, 4, ...) hold at least ``min_chars`` characters, so short lines that recur by chance
-    stay. Blank lines neither count nor break a run. A line may be returned more than once.
+    in the smallest ``doc``. A run counts when all its lines together hold at least
+    ``min_chars`` characters, so short lines that recur by chance stay. Blank lines neither
+    count nor break a run. A line may be returned more than once.
     """
-    suffixes, marked, length = _suffixes(rows, text), None, 1
-    while length <= max_window:
-        groups = (suffixes.groupBy("name1", "name2")
-                  .agg(F.count("*").alias("times"), F.min(F.struct("doc", "place")).alias("first"))
-                  .where("times > 1").drop("times"))
-        suffixes = durable(suffixes.join(groups, ["name1", "name2"]).distinct())
-        later = suffixes.where((F.struct("doc", "place") > F.col("first")) & (F.col("chars") >= min_chars)).select(
-            "doc", F.explode(F.sequence("place", F.col("place") + (length - 1))).alias("place"))
-        marked = later if marked is None else marked.unionByName(later)
-        ahead = Window.partitionBy("doc").orderBy("place").rangeBetween(length, length)
-        longer = (suffixes.withColumn("next", F.first(F.struct("name1", "name2", "chars")).over(ahead))
-                  .where("next is not null")
-                  .select("doc", "place", F.xxhash64("name1", "next.name1").alias("name1"),
-                          F.xxhash64("name2", "next.name2").alias("name2"),
-                          (F.col("chars") + F.col("next.chars")).alias("chars")))
-        length *= 2
-        suffixes = durable(longer) if length <= max_window else longer
-    return marked
-
-
-def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_window: int = MAX_WINDOW,
+    lines = _lines(rows, text)
+    names = ["name1", "name2"]
+    again = lines.groupBy(*names).agg(F.count("*").alias("times")).where("times > 1").drop("times")
+    parts = durable(_shortest_parts(lines.join(again, names, "left_semi").distinct(), min_chars))
+    first = (parts.groupBy(*names).agg(F.count("*").alias("times"), F.min(F.struct("doc", "start")).alias("first"))
+             .where("times > 1").drop("times"))
+    return (parts.join(first, names).where(F.struct("doc", "start") > F.col("first"))
+            .select("doc", F.explode(F.sequence("start", "stop")).alias("place")))
+
+
+def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` as a column ``row`` with ``kept_text``, ``n_lines`` and ``n_removed``.
 
@@ -69,8 +81,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     text = F.col("row")[text_col]
     doc = F.struct(F.col("row")[id_col].alias("id"), "key1", "key2")
-    places = repeated_lines(packed(docs).select(doc.alias("doc"), text.alias("text")), F.col("text"),
-                            max_window, min_chars)
+    places = repeated_lines(packed(docs).select(doc.alias("doc"), text.alias("text")), F.col("text"), min_chars)
     removed = places.groupBy("doc.key1", "doc.key2").agg(F.collect_set("place").alias("places"))
     lines = F.split(text, "\n")
     solid = F.filter(F.transform(lines, lambda line, i: F.when(F.length(F.trim(line)) > 0, i)), lambda i: i.isNotNull())
@@ -86,9 +97,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        max_window: int = MAX_WINDOW, min_chars: int = MIN_CHARS) -> DataFrame:
+                        min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with shortened texts; documents of which nothing but blanks is left are dropped."""
-    found = dedup_lines(docs, id_col, text_col, max_window, min_chars)
+    found = dedup_lines(docs, id_col, text_col, min_chars)
     left = (F.col("n_removed") == 0) | (F.length(F.trim(F.regexp_replace("kept_text", r"\s+", " "))) > 0)
     return found.where(left).select(*[
         F.col("kept_text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

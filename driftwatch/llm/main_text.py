@@ -3,8 +3,8 @@
 A page is a sequence of words and tags. Tags cost, and a word scores by the elements it lies
 in: their weights are log-odds, learnt from pages that mark their main text themselves, of a
 word in such an element being main text. One pass finds the contiguous stretch with the
-largest sum. Within it, blocks that belong to something else (an advert amid the article, a
-form) are left out.
+largest sum. Blocks that belong to something else (an advert amid the article, a form) are left
+out; they neither cost nor score, so however long they are, they don't cut an article in two.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def read_runs(page: str | None) -> list[_Run]:
         if not token[2]:
             continue
         name, closes = token[2].lower(), bool(token[1])
-        tags += 1
+        tags += not apart
         if name in SILENT and not closes:
             if not token[3].rstrip().endswith("/"):
                 end = re.compile(rf"</{re.escape(name)}\b[^>]*+>?", re.I).search(page, at)
@@ -127,11 +127,11 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     for i, run in enumerate(runs):
         if run.elements not in known:
             known[run.elements] = float(np.clip(0.1 + sum(weights.get(e, 0.0) for e in run.elements), -3, 3))
-        weight = min(known[run.elements], -1.0) if run.apart else known[run.elements]
         total -= TAG_COST * run.tags
         if total <= 0:
             total, begin = 0.0, i
-        total += weight * len(run.text.split())
+        if not run.apart:
+            total += known[run.elements] * len(run.text.split())
         if total > best:
             best, span = total, (begin, i + 1)
     blocks: dict[int, list[str]] = {}

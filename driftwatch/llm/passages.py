@@ -10,7 +10,9 @@ hundreds of times over, so the work is narrowed down in three exact steps.
 2. Neighbouring starts with one anchor form a stretch. When a whole stretch occurs again, so
    does every string in it.
 3. Of the other stretches the bytes themselves are brought together by core, one copy of each,
-   and their strings are compared position by position.
+   and their strings are compared position by position. A core with very many stretches, such as
+   one of a passage that many texts quote amid words of their own, is spread over all tasks: they
+   only name the strings by hashes, which are then counted like any other rows.
 """
 
 from __future__ import annotations
@@ -29,8 +31,12 @@ LENGTH = 400
 # Starts among which an anchor is chosen, a power of two; with 16 more it must fit into the length.
 SPREAD = 256
 _PLACE = np.uint64((1 << 31) - 1)
-# Stretches whose bytes are compared at a time, unless one core has more.
+# Stretches of one core that are compared in one task at most.
+CROWDED = 1024
+# Stretches whose bytes are handled at a time, about.
 _BATCH = 4096
+_BASE = 0x5851F42D4C957F2D
+_COMPARED = "f1 long, f2 long, skip int, run int, crowded boolean, core long, name long"
 
 
 def stretches(text: bytes, length: int = LENGTH, spread: int = SPREAD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,15 +63,14 @@ def _window_hashes(texts: list[bytes], counts: np.ndarray, length: int) -> np.nd
     """Hashes of the first ``counts`` strings of ``length`` bytes of each text, one after the other."""
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     values = np.random.RandomState(7).randint(1, 1 << 62, 256).astype(np.uint64)[data]
-    base = np.uint64(0x5851F42D4C957F2D)
-    powers = np.full(len(data) + 1, base)
+    powers = np.full(len(data) + 1, np.uint64(_BASE))
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values * powers[:-1], dtype=np.uint64)])
     begins = np.cumsum([0] + [len(t) for t in texts[:-1]])
     at = np.repeat(begins - np.cumsum(np.append(0, counts[:-1])), counts) + np.arange(counts.sum())
-    # Scaling each difference up to one common power makes equal strings equal anywhere.
-    return (sums[at + length] - sums[at]) * powers[len(data) - at]
+    # Scaling each difference up to one common power, and that down to 1, makes equal strings equal anywhere.
+    return (sums[at + length] - sums[at]) * powers[len(data) - at] * np.uint64(pow(_BASE, -len(data), 1 << 64))
 
 
 def _repeated_starts(table: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -81,13 +86,32 @@ def _repeated_starts(table: pd.DataFrame, length: int) -> pd.DataFrame:
     closes = np.append(opens[1:], True)[:len(hits)]
     rows = owner[hits[opens]]
     return pd.DataFrame({"f1": table["f1"].to_numpy()[rows], "f2": table["f2"].to_numpy()[rows],
-                         "skip": place[hits[opens]], "run": place[hits[closes]] - place[hits[opens]] + 1})
+                         "skip": place[hits[opens]], "run": place[hits[closes]] - place[hits[opens]] + 1,
+                         "crowded": False, "core": 0, "name": 0})
+
+
+def _named_starts(table: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Every start with a hash of its string; ``run`` is 0 in stretches that occur again as a whole."""
+    counts = table["starts"].to_numpy().astype(np.int64)
+    owner = np.repeat(np.arange(len(table)), counts)
+    return pd.DataFrame({"f1": table["f1"].to_numpy()[owner], "f2": table["f2"].to_numpy()[owner],
+                         "skip": np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts),
+                         "run": (table["times"].to_numpy() == 1).astype(np.int32)[owner], "crowded": True,
+                         "core": table["core"].to_numpy()[owner],
+                         "name": _window_hashes(list(table["bytes"]), counts, length).view(np.int64)})
 
 
 def _compare(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """Handles a partition sorted by core in pieces that don't cut through one core's rows."""
+    """Handles a partition sorted by core in pieces that don't cut through one core's rows.
+
+    Rows of crowded cores are taken as they come.
+    """
     held = None
     for batch in batches:
+        crowded = batch[batch["crowded"]]
+        for start in range(0, len(crowded), _BATCH):
+            yield _named_starts(crowded.iloc[start:start + _BATCH], length)
+        batch = batch[~batch["crowded"]]
         held = batch if held is None else pd.concat([held, batch], ignore_index=True)
         if len(held) >= _BATCH:
             cores = held["core"].to_numpy()
@@ -108,6 +132,23 @@ def _pieces(cores: np.ndarray) -> Iterator[tuple[int, int]]:
         start = stop
 
 
+def _dealt(parts: DataFrame) -> DataFrame:
+    """``parts`` with each core in one task, except for crowded ones, which are spread over all."""
+    return parts.repartition(F.when(F.col("crowded"), F.col("f1")).otherwise(F.col("core"))).sortWithinPartitions("core")
+
+
+def _counted_starts(named: DataFrame) -> DataFrame:
+    """Runs of starts whose strings occur more than once, from the rows of :func:`_named_starts`."""
+    again = named.groupBy("core", "name").agg(F.count("*").alias("times")).where("times > 1")
+    starts = (named.where("run = 1").join(again, ["core", "name"], "left_semi")
+              .groupBy("f1", "f2").agg(F.sort_array(F.collect_list("skip")).alias("at")))
+    opens = F.filter("at", lambda x, i: (i == 0) | (F.get("at", i - 1) < x - 1))
+    closes = F.filter("at", lambda x, i: (i == F.size("at") - 1) | (F.get("at", i + 1) > x + 1))
+    runs = F.explode(F.arrays_zip(opens.alias("first"), closes.alias("last"))).alias("x")
+    return starts.select("f1", "f2", runs).select(
+        "f1", "f2", F.col("x.first").alias("skip"), (F.col("x.last") - F.col("x.first") + 1).alias("run"))
+
+
 def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """``docs`` as a column ``row`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (bytes).
 
@@ -157,15 +198,17 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: in
     distinct = durable(found.groupBy("core", "f1", "f2").agg(
         F.count("*").alias("times"), F.min(F.struct("key1", "key2", "first", "starts")).alias("at")))
     whole = distinct.where("times > 1").select("f1", "f2", F.lit(0).alias("skip"), F.lit(None).cast("int").alias("run"))
-    mixed = distinct.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    wanted = (distinct.join(mixed, "core", "left_semi").groupBy("at.key1", "at.key2")
-              .agg(F.collect_list(F.struct("core", "f1", "f2", "times", "at.first", "at.starts")).alias("s")))
+    mixed = distinct.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select(
+        "core", (F.col("n") > CROWDED).alias("crowded"))
+    wanted = (distinct.join(mixed, "core").groupBy("at.key1", "at.key2")
+              .agg(F.collect_list(F.struct("core", "crowded", "f1", "f2", "times", "at.first", "at.starts")).alias("s")))
     parts = (texts.join(wanted, ["key1", "key2"]).dropDuplicates(["key1", "key2"])
              .select("bytes", F.explode("s").alias("s"))
-             .select("s.core", "s.f1", "s.f2", "s.times", "s.starts",
+             .select("s.core", "s.crowded", "s.f1", "s.f2", "s.times", "s.starts",
                      F.expr(f"substring(bytes, s.first + 1, s.starts + {length - 1})").alias("bytes")))
-    partial = (parts.repartition("core").sortWithinPartitions("core")
-               .mapInPandas(lambda b: _compare(b, length), "f1 long, f2 long, skip int, run int"))
+    compared = durable(_dealt(parts).mapInPandas(lambda b: _compare(b, length), _COMPARED))
+    partial = (compared.where("not crowded").select("f1", "f2", "skip", "run")
+               .unionByName(_counted_starts(compared.where("crowded"))))
     spans = (found.join(whole.unionByName(partial), ["f1", "f2"])
              .groupBy("key1", "key2").agg(F.collect_list(F.struct(
                  (F.col("first") + F.col("skip")).alias("start"),

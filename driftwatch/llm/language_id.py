@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DIMENSIONS = 512
+DIMENSIONS = 1024
 NGRAM = 3
 UNKNOWN = "und"
 # Languages a profile table may hold; it is sent to every task, so its size must be bounded.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.llm import (embeddings, language_id, lines, main_text, mixing, neighbours, passages, personal_data,
-                            pieces, simhash)
+from driftwatch.llm import (embeddings, filter_audit, language_id, lexical_search, licenses, lines, main_text, mixing,
+                            neighbours, passages, personal_data, pieces, simhash)
 from driftwatch.sources import table_path
 
 
@@ -84,3 +84,27 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """What is left of every document without strings of 400 bytes that occur more than once."""
     found = passages.remove_repeated_passages(_read(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove at every step of every order, for each language."""
+    return filter_audit.audit_filters(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.search_documents(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"), k=10)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences and rights notices in every document."""
+    found = licenses.scan_licenses(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    starts = F.transform("places", lambda place: place["first_word"])
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    base = F.transform("places", lambda place: place["label"])
+    return found.select("row.doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        listed(base).alias("base_labels"), listed(F.col("labels")).alias("labels"), "score")

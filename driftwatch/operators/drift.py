@@ -77,10 +77,12 @@ class CategoryCounts:
     """Counts ``(group..., feature, category, cnt)`` of every observed category, null included.
 
     ``counts`` leaves out the null category; ``totals`` is ``(group..., feature, rows,
-    nonnull)``. Both derive from the one table, so its input is read once.
+    nonnull)``. Both derive from the one table, so its input is read once. ``stored`` tells that
+    the table is read from storage, not computed anew by each reader.
     """
 
     all_counts: DataFrame
+    stored: bool = False
 
     @property
     def counts(self) -> DataFrame:
@@ -136,6 +138,13 @@ def column_counts(df: DataFrame, group_cols: list[str], numeric: list[str], cate
             .groupBy(*group_cols, "feature", "x", "category").agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def counts_by_kind(counts: DataFrame, group_cols: list[str], numeric: list[str]) -> tuple[ValueCounts, CategoryCounts]:
+    """The numbers' and the texts' part of stored :func:`column_counts`."""
+    is_number = F.col("feature").isin(numeric)
+    return (ValueCounts(counts.where(is_number).select(*group_cols, "feature", "x", "cnt")),
+            CategoryCounts(counts.where(~is_number).select(*group_cols, "feature", "category", "cnt"), stored=True))
+
+
 def level_counts(texts: DataFrame, levels: DataFrame, group_cols: list[str]) -> CategoryCounts:
     """:class:`CategoryCounts` of one true/false indicator per level, from counts of raw texts.
 
@@ -310,26 +319,37 @@ def shares_view(bins: DataFrame, group_cols: list[str]) -> DataFrame:
 class BaselineProfile:
     """Everything a batch is compared with, computed once from the baseline.
 
-    ``edges``: (feature, edges, n); ``bins``: bin_table of the baseline;
-    ``values``: (feature, x, cnt) numeric value counts, absent from an approximate
-    profile; ``numeric_totals`` and ``categorical_totals``: (feature, rows, nonnull);
-    ``categories``: (feature, category, cnt).
+    ``edges``: (feature, edges, n); ``bins``: bin_table of the baseline; ``category_counts``: its
+    :class:`CategoryCounts`; ``values``: (feature, x, cnt) numeric value counts, absent from an
+    approximate profile.
     """
 
     edges: DataFrame
     bins: DataFrame
-    numeric_totals: DataFrame
-    categories: DataFrame
-    categorical_totals: DataFrame
+    category_counts: CategoryCounts
     values: DataFrame | None
     buckets: int = BUCKETS
 
-    PARTS = ("edges", "bins", "numeric_totals", "categories", "categorical_totals")
+    @property
+    def numeric_totals(self) -> DataFrame:
+        """(feature, rows, nonnull) of the numeric features."""
+        return self.bins.where(F.col("bin") == 0).select("feature", "rows", "nonnull")
+
+    @property
+    def categories(self) -> DataFrame:
+        """(feature, category, cnt)."""
+        return self.category_counts.counts
+
+    @property
+    def categorical_totals(self) -> DataFrame:
+        """(feature, rows, nonnull) of the categorical features."""
+        return self.category_counts.totals
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, values: DataFrame | None) -> "BaselineProfile":
         """The profile stored at ``path``; the value counts stay where they are stored."""
-        return cls(*[spark.read.parquet(f"{path}/{part}") for part in cls.PARTS], values)
+        edges, bins, categories = [spark.read.parquet(f"{path}/{part}") for part in ("edges", "bins", "categories")]
+        return cls(edges, bins, CategoryCounts(categories), values)
 
 
 def profile_baseline(numeric: "DataFrame | ValueCounts | None", categorical: "DataFrame | CategoryCounts | None",
@@ -344,16 +364,20 @@ def profile_baseline(numeric: "DataFrame | ValueCounts | None", categorical: "Da
     such a profile has no KS test. Without ``path`` the profile goes to a scratch folder of the run.
     """
     spark = (_frame(numeric) if numeric is not None else _frame(categorical)).sparkSession
+    stored = path is not None
     path = path or run_path(spark, "scratch", f"profile-{uuid.uuid4().hex[:12]}")
 
     def keep(df: DataFrame, name: str) -> DataFrame:
         return write_and_read(spark, df, f"{path}/{name}")
 
+    def absent(schema: str, name: str) -> DataFrame:
+        empty = spark.createDataFrame([], schema)
+        return keep(empty, name) if stored else empty
+
     values = None
     if numeric is None:
-        edges = keep(spark.createDataFrame([], "feature string, edges array<double>, n long"), "edges")
-        bins = keep(spark.createDataFrame(
-            [], "feature string, bin int, n long, rows long, nonnull long, in_range long"), "bins")
+        edges = absent("feature string, edges array<double>, n long", "edges")
+        bins = absent("feature string, bin int, n long, rows long, nonnull long, in_range long", "bins")
     elif approximate_eps is None:
         if not isinstance(numeric, ValueCounts):
             numeric = ValueCounts(keep(counts_with_nulls(numeric, []), "values"))
@@ -363,15 +387,13 @@ def profile_baseline(numeric: "DataFrame | ValueCounts | None", categorical: "Da
     else:
         edges = keep(approximate_edges(numeric, approximate_eps, buckets), "edges")
         bins = keep(bin_table(numeric, edges, [], buckets), "bins")
-    totals = keep(bins.select("feature", "rows", "nonnull").distinct(), "numeric_totals")
-    if categorical is not None:
-        cc = categorical if isinstance(categorical, CategoryCounts) else category_counts(categorical, [])
-        cc = CategoryCounts(keep(cc.all_counts, "categories_with_nulls"))
-        cats, cat_totals = cc.counts, keep(cc.totals, "categorical_totals")
+    if categorical is None:
+        categories = CategoryCounts(absent("feature string, category string, cnt long", "categories"))
     else:
-        cats = spark.createDataFrame([], "feature string, category string, cnt long")
-        cat_totals = keep(spark.createDataFrame([], "feature string, rows long, nonnull long"), "categorical_totals")
-    return BaselineProfile(edges, bins, totals, keep(cats, "categories"), cat_totals, values, buckets)
+        categories = categorical if isinstance(categorical, CategoryCounts) else category_counts(categorical, [])
+        if stored or not categories.stored:
+            categories = CategoryCounts(keep(categories.all_counts, "categories"), stored=True)
+    return BaselineProfile(edges, bins, categories, values, buckets)
 
 
 # --------------------------------------------------------------------------- numeric PSI / JS
@@ -444,27 +466,53 @@ def category_table_counts(counts: DataFrame, totals: DataFrame, profile: Baselin
                     F.coalesce(F.col("nonnull_q"), F.lit(0)).alias("nonnull_q")))
 
 
-def categorical_divergence(categories: DataFrame, group_cols: list[str],
-                           undefined_js: str = "null") -> DataFrame:
-    """``(group..., feature, psi, js)`` from :func:`category_table`."""
+def category_share_pairs(counts: DataFrame, totals: DataFrame, profile: BaselineProfile,
+                         group_cols: list[str]) -> DataFrame:
+    """``(group..., feature, p, q, nonnull_p, nonnull_q, n)``: how many categories have these shares.
+
+    Holds what :func:`category_table_counts` lists one by one. All categories that a batch lacks and
+    that the baseline has equally often are one row, so a batch never gets a row for each
+    category of the baseline. That matters where nearly every text is its own category.
+    """
+    keys = [*group_cols, "feature"]
+    base = profile.categories.select("feature", "category", F.col("cnt").alias("base_cnt"))
+    seen = (counts.select(*keys, "category", "cnt").join(base, ["feature", "category"], "left")
+            .groupBy(*keys, "base_cnt", "cnt").agg(F.count("*").alias("n")))
+    known = seen.where(F.col("base_cnt").isNotNull()).groupBy(*keys, "base_cnt").agg(F.sum("n").alias("_known"))
+    alike = base.groupBy("feature", "base_cnt").agg(F.count("*").alias("_alike"))
+    lacking = (totals.select(*keys).join(alike, "feature").join(known, [*keys, "base_cnt"], "left")
+               .select(*keys, "base_cnt", F.lit(None).cast("long").alias("cnt"),
+                       (F.col("_alike") - F.coalesce("_known", F.lit(0))).alias("n")).where(F.col("n") > 0))
+    base_nn = profile.categorical_totals.select("feature", F.col("nonnull").alias("nonnull_p"))
+    return (seen.unionByName(lacking)
+            .join(totals.select(*keys, F.col("nonnull").alias("nonnull_q")), keys)
+            .join(F.broadcast(base_nn), "feature", "left")
+            .select(*keys, F.coalesce(F.try_divide("base_cnt", "nonnull_p"), F.lit(EMPTY_SHARE)).alias("p"),
+                    F.coalesce(F.try_divide("cnt", "nonnull_q"), F.lit(EMPTY_SHARE)).alias("q"),
+                    F.coalesce("nonnull_p", F.lit(0)).alias("nonnull_p"), "nonnull_q", "n"))
+
+
+def categorical_divergence(batch: CategoryCounts, profile: BaselineProfile, group_cols: list[str],
+                           undefined_js: str = "null", totals: DataFrame | None = None) -> DataFrame:
+    """``(group..., feature, psi, js)`` over the union of the categories of batch and baseline."""
+    pairs = category_share_pairs(batch.counts, totals or batch.totals, profile, group_cols)
     keys = [*group_cols, "feature"]
     # Joined sums, not a window: a feature with very many categories stays spread over tasks.
-    sums = categories.groupBy(*keys).agg(F.sum("p").alias("_sum_p"), F.sum("q").alias("_sum_q"))
-    pn = F.try_divide(F.col("p"), F.col("_sum_p"))
-    qn = F.try_divide(F.col("q"), F.col("_sum_q"))
-    terms = categories.join(sums, keys).select(
-        *group_cols, "feature", "nonnull_p", "nonnull_q",
+    sums = pairs.groupBy(*keys).agg(F.sum(F.col("p") * F.col("n")).alias("_sum_p"),
+                                    F.sum(F.col("q") * F.col("n")).alias("_sum_q"))
+    terms = pairs.join(sums, keys).select(
+        *keys, "nonnull_p", "nonnull_q", "n",
         ((F.col("q") - F.col("p")) * F.log(F.col("q") / F.col("p"))).alias("_psi"),
-        pn.alias("_pn"), qn.alias("_qn"))
+        F.try_divide("p", "_sum_p").alias("_pn"), F.try_divide("q", "_sum_q").alias("_qn"))
     a = (F.col("_pn") + F.col("_qn")) / F.lit(2.0)
     agg = (terms.withColumn("_js", xlogy_ratio(F.col("_pn"), a) + xlogy_ratio(F.col("_qn"), a))
-           .groupBy(*group_cols, "feature")
-           .agg(F.sum("_psi").alias("_psi"), F.sum("_js").alias("_js"),
+           .groupBy(*keys)
+           .agg(F.sum(F.col("_psi") * F.col("n")).alias("_psi"), F.sum(F.col("_js") * F.col("n")).alias("_js"),
                 F.max("nonnull_p").alias("_nn_p"), F.max("nonnull_q").alias("_nn_q")))
     defined = (F.col("_nn_p") > 0) & (F.col("_nn_q") > 0)
     js_value = F.sqrt(F.greatest(F.col("_js") / F.lit(2.0), F.lit(0.0)))
     fallback = F.lit(JS_MAX) if undefined_js == "max" else F.lit(None).cast("double")
-    return agg.select(*group_cols, "feature", F.when(defined, F.col("_psi")).alias("psi"),
+    return agg.select(*keys, F.when(defined, F.col("_psi")).alias("psi"),
                       F.when(defined, js_value).when(F.col("_nn_q") > 0, fallback).alias("js"))
 
 
@@ -571,11 +619,10 @@ def drift_report(profile: BaselineProfile, group_cols: list[str], numeric: "Data
                     F.try_divide(F.col("rows") - F.col("nonnull"), F.col("rows")).alias("null_share")))
     if categorical is not None:
         cc = categorical if isinstance(categorical, CategoryCounts) else category_counts(categorical, group_cols)
-        cc = CategoryCounts(write_and_read(spark, cc.all_counts, f"{scratch}/categorical"))
-        counts = cc.counts
+        if not cc.stored:
+            cc = CategoryCounts(write_and_read(spark, cc.all_counts, f"{scratch}/categorical"), stored=True)
         totals = write_and_read(spark, cc.totals, f"{scratch}/categorical_totals")
-        cats = category_table_counts(counts, totals, profile, group_cols)
-        div = categorical_divergence(cats, group_cols, undefined_js)
+        div = categorical_divergence(cc, profile, group_cols, undefined_js, totals)
         parts.append(
             totals.join(div, keys, "left")
             .select(*keys, F.lit("categorical").alias("kind"), "psi", F.lit(1.0).alias("ks_p"), "js",

@@ -22,8 +22,8 @@ from driftwatch.operators.failure import (
     INTERCEPT, align_features, failure_probability, metric_map, metric_rows, weight_list)
 from driftwatch.operators.prepare import Vocabulary, customer_counts, prepare_customers, split_counts
 from driftwatch.operators.stats import feature_stats as _feature_stats
-from driftwatch.session import fresh_path, path_exists, run_path
-from driftwatch.sources.tables import NUMERIC_FEATURES, read_table
+from driftwatch.session import files_version, fresh_path, path_exists, run_path
+from driftwatch.sources.tables import NUMERIC_FEATURES, read_table, table_path
 
 BATCH = ["batch_id"]
 
@@ -37,15 +37,24 @@ class ChurnInputs:
     batch_numeric: DataFrame
 
 
-def _stage_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """Where this run keeps an intermediate table derived from ``data_dir``."""
+def folder_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Where this run keeps what belongs to ``data_dir`` whatever rows arrive there: models and streams."""
     key = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return run_path(spark, "stages", key, *parts)
 
 
+def stage_path(spark: SparkSession, data_dir: str, name: str, *tables: str) -> str:
+    """Where this run keeps the intermediate table ``name`` derived from the present files of ``tables``.
+
+    Once files arrive or change, the path is another one and the table is computed anew.
+    """
+    version = files_version(spark, *[table_path(data_dir, table) for table in tables])
+    return folder_path(spark, data_dir, f"{name}-{version}")
+
+
 def baseline_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
     """The indicator vocabulary of ``churn_records``, fitted once per run and stored."""
-    path = _stage_path(spark, data_dir, "vocabulary")
+    path = stage_path(spark, data_dir, "vocabulary", "churn_records")
     if not path_exists(spark, f"{path}/_SUCCESS"):
         Vocabulary.fit(read_table(spark, data_dir, "churn_records")).save(spark, path)
     return Vocabulary.load(spark, path)
@@ -76,7 +85,7 @@ def value_counts(spark: SparkSession, data_dir: str, table: str, group_cols: lis
     One pass over the table counts all columns asked for. The counts are written once per run;
     every metric is computed from them.
     """
-    path = _stage_path(spark, data_dir, f"{table}_counts")
+    path = stage_path(spark, data_dir, f"{table}_counts", table)
     if not (numeric and categorical or path_exists(spark, f"{path}/_SUCCESS")):
         path += "_numeric" if numeric else "_categorical"
     if not path_exists(spark, f"{path}/_SUCCESS"):
@@ -88,7 +97,7 @@ def value_counts(spark: SparkSession, data_dir: str, table: str, group_cols: lis
 
 def churn_inputs(spark: SparkSession, data_dir: str) -> ChurnInputs:
     """The baseline profile, computed once per run and stored, and the batches' numbers."""
-    path = _stage_path(spark, data_dir, "profile")
+    path = stage_path(spark, data_dir, "profile", "churn_records")
     numbers, indicators = value_counts(spark, data_dir, "churn_records", [])
     if path_exists(spark, f"{path}/_COMPLETE"):
         profile = drift.BaselineProfile.load(spark, path, numbers.counts)
@@ -150,16 +159,14 @@ def psi_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of every indicator feature for every batch over the union of categories."""
     inputs = churn_inputs(spark, data_dir)
     _, indicators = value_counts(spark, data_dir, "batch_rows", BATCH, numeric=False)
-    cats = drift.category_table(indicators, inputs.profile, BATCH)
-    return drift.categorical_divergence(cats, BATCH).select("batch_id", "feature", "psi")
+    return drift.categorical_divergence(indicators, inputs.profile, BATCH).select("batch_id", "feature", "psi")
 
 
 def js_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jensen-Shannon distance of every indicator feature for every batch."""
     inputs = churn_inputs(spark, data_dir)
     _, indicators = value_counts(spark, data_dir, "batch_rows", BATCH, numeric=False)
-    cats = drift.category_table(indicators, inputs.profile, BATCH)
-    return drift.categorical_divergence(cats, BATCH).select("batch_id", "feature", "js")
+    return drift.categorical_divergence(indicators, inputs.profile, BATCH).select("batch_id", "feature", "js")
 
 
 def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +188,7 @@ def ks_pvalue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_report(spark: SparkSession, data_dir: str, inputs: ChurnInputs | None = None) -> DataFrame:
     """The drift report, written once per run keyed by batch and read back by later jobs."""
-    path = _stage_path(spark, data_dir, "drift_report")
+    path = stage_path(spark, data_dir, "drift_report", "churn_records", "batch_rows")
     if not path_exists(spark, f"{path}/_SUCCESS"):
         inputs = inputs or churn_inputs(spark, data_dir)
         report = drift.drift_report(inputs.profile, BATCH, *value_counts(spark, data_dir, "batch_rows", BATCH))

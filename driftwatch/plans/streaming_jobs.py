@@ -21,7 +21,7 @@ def stream_monitor(spark: SparkSession, data_dir: str, root: str | None = None,
     """Per-batch drift summary and failure probability, kept up to date as batch rows arrive."""
     inputs = churn_drift.churn_inputs(spark, data_dir)
     weights = read_table(spark, data_dir, "failure_weights")
-    root = root or churn_drift._stage_path(spark, data_dir, "streams", "batch_monitor")
+    root = root or churn_drift.folder_path(spark, data_dir, "streams", "batch_monitor")
     return monitor.stream_batch_summaries(spark, stream_path(data_dir, "batch_rows"), root,
                                           inputs.vocabulary, inputs.profile, weights, max_files)
 
@@ -30,7 +30,7 @@ def events_stream_daily_psi(spark: SparkSession, data_dir: str, root: str | None
                             max_files: int | None = None) -> DataFrame:
     """Each day's PSI of the event value, kept up to date as events arrive."""
     baseline, _ = tables_drift._events_split(spark, data_dir)
-    root = root or churn_drift._stage_path(spark, data_dir, "streams", "events_daily_psi")
+    root = root or churn_drift.folder_path(spark, data_dir, "streams", "events_daily_psi")
     profile = drift.profile_baseline(drift.numeric_long(baseline, [], ["value"]), None,
                                      path=f"{root}/profile")
     return monitor.stream_daily_psi(spark, stream_path(data_dir, "events"), root, profile,
@@ -42,5 +42,5 @@ def stream_score_arrivals(spark: SparkSession, data_dir: str, root: str | None =
     """Churn scores of arriving batch rows, each row_id scored once across restarts."""
     model = modeling.saved_churn_model(spark, data_dir)
     vocab = churn_drift.baseline_vocabulary(spark, data_dir)
-    root = root or churn_drift._stage_path(spark, data_dir, "streams", "scores")
+    root = root or churn_drift.folder_path(spark, data_dir, "streams", "scores")
     return monitor.stream_scores(spark, stream_path(data_dir, "batch_rows"), root, vocab, model, max_files)

@@ -16,6 +16,8 @@ from driftwatch.functions.cleaning import encode_label, zoneless
 from driftwatch.functions.keyed_random import uniform
 from driftwatch.operators import drift
 from driftwatch.operators import evaluate as ev
+from driftwatch.session import fresh_path
+from driftwatch.sources.sinks import write_and_read
 from driftwatch.sources.tables import read_table
 
 # Events before this day form the baseline period; each later day is a batch.
@@ -58,13 +60,23 @@ def events_daily_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_psi(baseline, batches)
 
 
+def _report_since(counts: DataFrame, period: str, start, numeric: list[str]) -> DataFrame:
+    """Drift report of each ``period`` from ``start`` on against all earlier ones, from stored column counts."""
+    earlier = (counts.where(F.col(period) < F.lit(start)).groupBy("feature", "x", "category")
+               .agg(F.sum("cnt").alias("cnt")))
+    spark = counts.sparkSession
+    earlier = write_and_read(spark, earlier, fresh_path(spark, "periods", "baseline"))
+    profile = drift.profile_baseline(*drift.counts_by_kind(earlier, [], numeric))
+    later = counts.where(F.col(period) >= F.lit(start))
+    return drift.drift_report(profile, [period], *drift.counts_by_kind(later, [period], numeric))
+
+
 def events_daily_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily drift of the event value and event type, with the day's risk score."""
-    baseline, batches = _events_split(spark, data_dir)
-    profile = drift.profile_baseline(drift.numeric_long(baseline, [], ["value"]),
-                                     drift.categorical_long(baseline, [], ["event_type"]))
-    rep = drift.drift_report(profile, ["day"], drift.numeric_long(batches, ["day"], ["value"]),
-                             drift.categorical_long(batches, ["day"], ["event_type"]))
+    """Daily drift of the event value and event type, with the day's risk score. Reads ``events`` once."""
+    events = read_table(spark, data_dir, "events").where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
+    counts = write_and_read(spark, drift.column_counts(events, ["day"], ["value"], ["event_type"]),
+                            fresh_path(spark, "periods", "events"))
+    rep = _report_since(counts, "day", EVENTS_BASELINE_END.date(), ["value"])
     risk = drift.risk_summary(rep, ["day"]).select("day", "drift_risk_score")
     return rep.join(risk, "day").select("day", "feature", "psi", "ks_p", "js", "drift_risk_score")
 
@@ -73,19 +85,16 @@ def events_daily_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineitem_ship_year_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drift of every line-item measure and flag per ship year against the earliest year."""
+    """Drift of every line-item measure and flag per ship year against the earliest year. Reads ``lineitem`` once."""
     items = (read_table(spark, data_dir, "lineitem").where(F.col("l_shipdate").isNotNull())
              .withColumn("ship_year", F.year("l_shipdate")))
-    first = items.agg(F.min("ship_year")).collect()[0][0]
+    counts = write_and_read(spark, drift.column_counts(items, ["ship_year"], LINEITEM_NUMERIC, LINEITEM_FLAGS),
+                            fresh_path(spark, "periods", "lineitem"))
+    first = counts.agg(F.min("ship_year")).collect()[0][0]
     if first is None:
         return spark.createDataFrame(
             [], "ship_year int, feature string, psi double, ks_p double, js double, out_of_range_share double")
-    baseline = items.where(F.col("ship_year") == first)
-    batches = items.where(F.col("ship_year") > first)
-    profile = drift.profile_baseline(drift.numeric_long(baseline, [], LINEITEM_NUMERIC),
-                                     drift.categorical_long(baseline, [], LINEITEM_FLAGS))
-    rep = drift.drift_report(profile, ["ship_year"], drift.numeric_long(batches, ["ship_year"], LINEITEM_NUMERIC),
-                             drift.categorical_long(batches, ["ship_year"], LINEITEM_FLAGS))
+    rep = _report_since(counts, "ship_year", first + 1, LINEITEM_NUMERIC)
     return rep.select("ship_year", "feature", "psi", "ks_p", "js", "out_of_range_share")
 
 

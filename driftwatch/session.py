@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs rely on: adaptive execution re-plans joins and shuffle sizes
 # at run time (broadcasting a side only once its measured size is small, and
@@ -15,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The ids that a stream has seen are kept on disk, not in the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -71,6 +76,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def files_version(spark: SparkSession, *paths: str) -> str:
+    """A key that changes when a file at or below one of ``paths`` is added, removed or replaced.
+
+    Spark lists folders in its tasks, so a table of very many files costs the driver no more than
+    a small one. A path that does not exist counts as empty.
+    """
+    jvm, known = spark.sparkContext._jvm, []
+    for path in paths:
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(place):
+            known.append("none")
+        elif (status := fs.getFileStatus(place)).isFile():
+            known.append(f"{status.getLen()} {status.getModificationTime()}")
+        else:
+            files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+                     .agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+            known.append(f"{files[0]} {files[1]}")
+    return hashlib.md5("/".join(known).encode()).hexdigest()[:12]
+
+
 _RUN_KEY = "driftwatch.run.id"
 
 

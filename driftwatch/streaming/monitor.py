@@ -3,22 +3,25 @@
 Each job reads a folder of Parquet files as a stream and handles every
 micro-batch with ``foreachBatch``:
 
-1. the micro-batch is reduced to counts, stored in ``counts/epoch=<id>``;
-2. the groups it touches (batches, days) are compared anew from the sums of their
-   counts, against a baseline profile that was fixed before the stream began; rows
-   that arrived earlier are not read again;
+1. the micro-batch is reduced to counts, which are stored under the group (batch, day) they
+   belong to: ``counts/slot=<hash of the group>/epoch=<id>``;
+2. the groups it touches are compared anew from the sums of their counts, against a
+   baseline profile that was fixed before the stream began. Only the slots of these groups
+   are read, so a micro-batch costs the same however much the stream has seen of other groups;
 3. the new results go to ``<result>/epoch=<id>``.
 
-Writes are keyed by the epoch id and overwrite only that epoch's folder, so a
+Writes are keyed by the epoch id and overwrite only that epoch's folders, so a
 micro-batch replayed after a failure rewrites exactly what it wrote before.
 With the checkpoint, a stop and restart neither loses nor repeats rows, and the
 result table is the latest epoch's row per key (an upsert, read on demand).
+Which rows were scored before is the stream's own keyed state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftwatch.functions.cleaning import zoneless
 from driftwatch.operators import drift
@@ -30,7 +33,8 @@ from driftwatch.session import path_exists
 from driftwatch.sources.sinks import write_and_read
 from driftwatch.sources.tables import SCHEMAS
 
-COUNTS = "counts"
+# Folders that the groups' counts are dealt to.
+SLOTS = 1024
 
 
 def _epoch_path(root: str, name: str, epoch: int) -> str:
@@ -46,11 +50,14 @@ def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
 
 
 def _run(spark: SparkSession, source: str, schema_name: str, root: str, handle, max_files: int | None,
-         available_now: bool = True):
+         available_now: bool = True, once_per: list[str] | None = None):
+    """Hand every micro-batch to ``handle``; of rows that agree in ``once_per`` only the first ever seen."""
     reader = spark.readStream.schema(SCHEMAS[schema_name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(source)
+    if once_per:
+        stream = stream.dropDuplicates(once_per)
     writer = (stream.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(once=True)
@@ -60,6 +67,15 @@ def _run(spark: SparkSession, source: str, schema_name: str, root: str, handle,
         raise RuntimeError(str(query.exception()))
 
 
+def stored_counts(spark: SparkSession, root: str, slots: list[int], schema: T.StructType) -> DataFrame:
+    """The counts stored in these slots, and in no other."""
+    if not slots:
+        return spark.createDataFrame([], schema)
+    # An interrupted write can leave a folder without data, which has no schema of its own.
+    folder = f"{root}/counts"
+    return spark.read.schema(schema).option("basePath", folder).parquet(*[f"{folder}/slot={slot}" for slot in slots])
+
+
 def _add_counts(spark: SparkSession, root: str, epoch: int, counts: DataFrame, keys: list[str],
                 amounts: list[str]) -> DataFrame:
     """Store a micro-batch's counts; return the sums over all epochs for the groups that it touched.
@@ -67,13 +83,20 @@ def _add_counts(spark: SparkSession, root: str, epoch: int, counts: DataFrame, k
     The first of ``keys`` names the group. A repeated epoch replaces its own counts, so none
     is added twice, and no row that arrived before is read again.
     """
-    path = _epoch_path(root, COUNTS, epoch)
-    counts.write.mode("overwrite").parquet(path)
-    # An interrupted write can leave a folder without data, which has no schema of its own.
-    touched = spark.read.schema(counts.schema).parquet(path).select(keys[0]).distinct()
-    stored = spark.read.schema(counts.schema).parquet(f"{root}/{COUNTS}")
-    return (stored.join(touched, keys[0], "left_semi").groupBy(*keys)
-            .agg(*[F.sum(c).alias(c) for c in amounts]))
+    slot = F.pmod(F.xxhash64(keys[0]), F.lit(SLOTS)).cast("int")
+    counts = counts.persist()
+    try:
+        # Ranges keep a slot in few files, yet spread a group with very many values over several.
+        (counts.withColumn("slot", slot).withColumn("epoch", F.lit(epoch)).repartitionByRange("slot", *keys)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot", "epoch")
+         .parquet(f"{root}/counts"))
+        touched = counts.select(keys[0]).distinct()
+        slots = [row[0] for row in touched.select(slot).distinct().collect()]  # SLOTS numbers at most
+        sums = (stored_counts(spark, root, slots, counts.schema).join(touched, keys[0], "left_semi").groupBy(*keys)
+                .agg(*[F.sum(c).alias(c) for c in amounts]))
+        return write_and_read(spark, sums, _epoch_path(root, "touched", epoch))
+    finally:
+        counts.unpersist()
 
 
 # --------------------------------------------------------------------------- batch drift summaries
@@ -100,7 +123,6 @@ def stream_batch_summaries(spark: SparkSession, source: str, root: str, vocabula
     def handle(batch: DataFrame, epoch: int) -> None:
         counts = _add_counts(spark, root, epoch, customer_counts(batch, ["batch_id"]),
                              ["batch_id", "feature", "x", "category"], ["cnt"])
-        counts = write_and_read(spark, counts, _epoch_path(root, "touched", epoch))
         batch_summaries(counts, levels, profile, weights).write.mode("overwrite").parquet(
             _epoch_path(root, "summary", epoch))
 
@@ -138,22 +160,14 @@ def stream_scores(spark: SparkSession, source: str, root: str, vocabulary: Vocab
                   max_files: int | None = None, available_now: bool = True) -> DataFrame:
     """Score arriving batch rows once each; a row_id already scored is never written again."""
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.dropDuplicates(["row_id"])
-        scores_root = f"{root}/scores"
-        if path_exists(spark, scores_root):
-            # An interrupted first write leaves a folder without data, which has no schema of its own.
-            done = spark.read.schema("row_id long, epoch int").parquet(scores_root).where(F.col("epoch") != epoch).select("row_id")
-            rows = rows.join(done, "row_id", "left_anti")
+    def handle(rows: DataFrame, epoch: int) -> None:
         prepared = prepare_customers(rows, vocabulary, keep_columns=["row_id", "batch_id", "arrived_at"],
                                      unknown_label_null=True)
         model.score(prepared, keep=["row_id", "batch_id", "arrived_at"]).write.mode("overwrite").parquet(
             _epoch_path(root, "scores", epoch))
 
-    _run(spark, source, "batch_rows", root, handle, max_files, available_now)
+    _run(spark, source, "batch_rows", root, handle, max_files, available_now, once_per=["row_id"])
     if not path_exists(spark, f"{root}/scores"):
         return spark.createDataFrame([], "row_id long, batch_id string, arrived_at timestamp, "
                                          "probability double, predicted int")
-    scored = spark.read.parquet(f"{root}/scores")
-    first = F.min_by(F.struct("batch_id", "arrived_at", "probability", "predicted"), F.col("epoch"))
-    return scored.groupBy("row_id").agg(first.alias("_v")).select("row_id", "_v.*")
+    return spark.read.parquet(f"{root}/scores").drop("epoch")

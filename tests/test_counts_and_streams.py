@@ -58,7 +58,7 @@ def test_daily_stream_matches_the_batch_job_after_a_restart(spark, events, tmp_p
     for part in parts[:2]:
         part.write.mode("append").parquet(source)
     # What a write that was cut off leaves behind: a folder without data.
-    os.makedirs(f"{root}/counts/epoch=0")
+    os.makedirs(f"{root}/counts/slot=0/epoch=0")
     monitor.stream_daily_psi(spark, source, root, profile, begin, max_files=1)
     for part in parts[2:]:
         part.write.mode("append").parquet(source)

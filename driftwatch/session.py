@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings the jobs rely on: adaptive execution re-plans joins and shuffle sizes
@@ -68,6 +68,14 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return storage_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the checkpoint folder, its partitions and their rows in order."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(storage_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -21,17 +21,17 @@ def latest_scores(scores: DataFrame, key: str = "row_id", time_col: str = "score
             .select(key, "_s.model_version", "_s.predicted", "_s.churn_score", F.col(f"_s.{time_col}")))
 
 
-def labeled_scored_rows(batch_rows: DataFrame, scores: DataFrame) -> DataFrame:
-    """``(row_id, batch_id, label, predicted, churn_score)`` for distinct labeled, scored rows.
+def labeled_scored_rows(batch_rows: DataFrame, scores: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(row_id, batch_id, label, predicted, churn_score)`` and ``keep`` for distinct labeled, scored rows.
 
     Resent rows share a row_id and carry identical values, so keeping one per row_id
     is exact. Rows without a score are left out.
     """
     rows = (batch_rows.where(F.col("Churn").isNotNull())
-            .select("row_id", "batch_id", encode_known_label(F.col("Churn")).alias("label"))
+            .select("row_id", "batch_id", *keep, encode_known_label(F.col("Churn")).alias("label"))
             .dropDuplicates(["row_id"]))
     return rows.join(latest_scores(scores), "row_id").select(
-        "row_id", "batch_id", "label", "predicted", "churn_score")
+        "row_id", "batch_id", *keep, "label", "predicted", "churn_score")
 
 
 def classification_metrics(df: DataFrame, group_cols: list[str], label: str = "label",

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,34 +81,43 @@ def grid_counts(df: DataFrame, x: str, y: str, label: str, bins: int = 20) -> Da
 def density_curve(df: DataFrame, feature: str, label: str, grid_points: int = 200) -> DataFrame:
     """``(churn, x, density)``: Gaussian kernel density per class on one shared grid.
 
-    Bandwidth per class is Scott's rule, ``std * n^(-1/5)``. Values are first counted
-    per distinct value, so the grid is evaluated once per distinct value, not per row.
+    Bandwidth per class is Scott's rule, ``std * n^(-1/5)``. Each task adds up its rows' kernels and
+    sends one sum per class and grid point, however many distinct values it holds.
     """
-    values = df.where(F.col(feature).isNotNull()).select(F.col(label).alias("churn"), F.col(feature).alias("v"))
+    values = df.where(F.col(feature).isNotNull()).select(
+        F.col(label).alias("churn"), F.col(feature).cast("double").alias("v"))
+    spark = df.sparkSession
     stats = values.groupBy("churn").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("sd"),
         F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
-    if not stats:
-        return values.sparkSession.createDataFrame([], "churn int, x double, density double")
-    bandwidth = {r["churn"]: (r["sd"] * r["n"] ** (-0.2) if r["sd"] is not None else None) for r in stats}
-    h_max = max([h for h in bandwidth.values() if h is not None] or [0.0])
-    lo = min(r["lo"] for r in stats) - 3 * h_max
-    hi = max(r["hi"] for r in stats) + 3 * h_max
-    step = (hi - lo) / (grid_points - 1) if grid_points > 1 else 0.0
-    h_col = F.lit(None).cast("double")
-    for cls, h in bandwidth.items():
-        h_col = F.when(F.col("churn").eqNullSafe(F.lit(cls)), F.lit(h)).otherwise(h_col)
-    counted = values.groupBy("churn", "v").agg(F.count(F.lit(1)).alias("w")).withColumn("h", h_col)
-    grid = counted.withColumn("g", F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))))
-    gx = F.lit(lo) + F.col("g") * F.lit(step)
-    z = (gx - F.col("v")) / F.col("h")
-    kernel = F.exp(-z * z / F.lit(2.0)) / (F.col("h") * F.lit(math.sqrt(2 * math.pi)))
-    usable = F.col("h").isNotNull() & (F.col("h") > 0)
-    agg = (grid.groupBy("churn", "g").agg(
-        F.sum(F.when(usable, F.col("w") * kernel)).alias("_s"), F.sum("w").alias("_n"),
-        F.max(usable.cast("int")).alias("_ok")))
-    return agg.select("churn", (F.lit(lo) + F.col("g") * F.lit(step)).alias("x"),
-                      F.when(F.col("_ok") == 1, F.col("_s") / F.col("_n")).alias("density"))
+    widths = [(r["sd"] or 0.0) * r["n"] ** (-0.2) for r in stats]
+    lo = min([r["lo"] for r in stats], default=0.0) - 3 * max(widths, default=0.0)
+    hi = max([r["hi"] for r in stats], default=0.0) + 3 * max(widths, default=0.0)
+    grid = lo + np.arange(grid_points) * ((hi - lo) / max(grid_points - 1, 1))
+
+    def add_kernels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((len(widths), grid_points))
+        for batch in batches:
+            for k, rows in batch.groupby("class")["v"]:
+                found, times = np.unique(rows.to_numpy(), return_counts=True)
+                for start in range(0, len(found), 1000):
+                    z = (grid - found[start:start + 1000, None]) / widths[k]
+                    sums[k] += times[start:start + 1000] @ np.exp(-z * z / 2)
+        at = np.argwhere(sums > 0)
+        yield pd.DataFrame({"class": at[:, 0], "g": at[:, 1], "kernels": sums[sums > 0]})
+
+    number = F.lit(None).cast("int")
+    for k, (row, width) in enumerate(zip(stats, widths)):
+        number = F.when(F.col("churn").eqNullSafe(F.lit(row["churn"])) & F.lit(width > 0), F.lit(k)).otherwise(number)
+    sums = (values.select(number.alias("class"), "v").where(F.col("class").isNotNull())
+            .mapInPandas(add_kernels, "class int, g int, kernels double")
+            .groupBy("class", "g").agg(F.sum("kernels").alias("kernels")))
+    points = spark.createDataFrame(
+        [(k, g, row["churn"], float(x), float(row["n"] * width * math.sqrt(2 * math.pi)))
+         for k, (row, width) in enumerate(zip(stats, widths)) for g, x in enumerate(grid)],
+        f"class int, g int, churn {values.schema['churn'].dataType.simpleString()}, x double, scale double")
+    density = F.when(F.col("scale") > 0, F.coalesce("kernels", F.lit(0.0)) / F.col("scale"))
+    return points.join(sums, ["class", "g"], "left").select("churn", "x", density.alias("density"))
 
 
 def box_stats(df: DataFrame, feature: str, group: str) -> DataFrame:

@@ -30,14 +30,17 @@ def _num_partitions(df: DataFrame, requested: int | None) -> int:
 
 def running_sum(df: DataFrame, group_cols: list[str], order_cols: list[str],
                 weight_col: str | None = None, cum_col: str = "cum",
-                total_col: str | None = "total", num_partitions: int | None = None) -> DataFrame:
+                total_col: str | None = "total", num_partitions: int | None = None,
+                more: dict[str, str] | None = None) -> DataFrame:
     """Add the inclusive running sum of ``weight_col`` (1 per row when None) ordered by
     ``order_cols`` within each ``group_cols`` group, and the group's ``total_col``.
 
     Rows whose order keys tie are summed in an arbitrary but consistent order; give
     unique order keys (or pre-aggregate ties into one weighted row) for exact ranks.
+    ``more`` names further columns to sum in the same pass, by the name of their running sum.
     """
     weight = F.col(weight_col) if weight_col else F.lit(1)
+    more = more or {}
     parts = _num_partitions(df, num_partitions)
     keys = [*group_cols, *order_cols]
     sliced = (df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in keys])
@@ -50,19 +53,22 @@ def running_sum(df: DataFrame, group_cols: list[str], order_cols: list[str],
     sliced = write_and_read(spark, sliced, run_path(spark, "scratch", f"slices-{uuid.uuid4().hex[:12]}"))
     local_window = (Window.partitionBy(*group_cols, _PART).orderBy(*order_cols)
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = sliced.withColumn("_local", F.sum("_w").over(local_window))
-    slice_totals = sliced.groupBy(*group_cols, _PART).agg(F.sum("_w").alias("_slice_total"))
+    local = sliced.withColumns({"_local": F.sum("_w").over(local_window)} | {
+        f"_local_{name}": F.sum(column).over(local_window) for name, column in more.items()})
+    slice_totals = sliced.groupBy(*group_cols, _PART).agg(
+        F.sum("_w").alias("_slice_total"), *[F.sum(column).alias(f"_slice_{name}") for name, column in more.items()])
     before = (Window.partitionBy(*group_cols).orderBy(_PART)
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = slice_totals.withColumn(
-        "_offset", F.coalesce(F.sum("_slice_total").over(before), F.lit(0)))
+    offsets = slice_totals.withColumns({"_offset": F.coalesce(F.sum("_slice_total").over(before), F.lit(0))} | {
+        f"_offset_{name}": F.coalesce(F.sum(f"_slice_{name}").over(before), F.lit(0)) for name in more})
     if total_col:
         offsets = offsets.withColumn(
             total_col, F.sum("_slice_total").over(Window.partitionBy(*group_cols)))
-    offsets = offsets.drop("_slice_total")
+    offsets = offsets.drop("_slice_total", *[f"_slice_{name}" for name in more])
     # The offsets table has one row per (group, slice): at most groups + slices rows.
-    out = local.join(offsets, [*group_cols, _PART]).withColumn(cum_col, F.col("_offset") + F.col("_local"))
-    return out.drop(_PART, "_w", "_local", "_offset")
+    out = local.join(offsets, [*group_cols, _PART]).withColumns({cum_col: F.col("_offset") + F.col("_local")} | {
+        name: F.col(f"_offset_{name}") + F.col(f"_local_{name}") for name in more})
+    return out.drop(_PART, "_w", "_local", "_offset", *[f"_{part}_{name}" for part in ("local", "offset") for name in more])
 
 
 def number_copies(df: DataFrame, copy_col: str = "_copy", chunk: int = 100_000) -> DataFrame:
@@ -92,3 +98,24 @@ def number_copies(df: DataFrame, copy_col: str = "_copy", chunk: int = 100_000)
 def row_hash(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
     """A 64-bit hash of a row's columns, used to break ties between distinct rows."""
     return F.xxhash64(*[F.col(c) for c in df.columns if c not in exclude])
+
+
+def totals_in_windows(rows: DataFrame, windows: DataFrame, amounts: list[str]) -> DataFrame:
+    """``(id, amounts...)``: for each window the sums over the rows with ``start < at <= end``.
+
+    ``rows`` has a number ``at`` and the amounts; ``windows`` has ``id``, ``start`` and ``end``. A window's sum is
+    the running total at its end less that at its start, so windows may overlap as they like: no
+    row meets a window, and a row counts once however many windows hold it. Empty windows give 0.
+    """
+    zeros = [F.lit(0).cast("long").alias(a) for a in amounts]
+    edges = F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(-1).alias("sign")),
+                              F.struct(F.col("end").alias("at"), F.lit(1).alias("sign"))))
+    marks = (windows.select("id", edges.alias("e"))
+             .select("e.at", F.lit(1).alias("mark"), "id", "e.sign", *zeros))
+    # A window's edge comes after the rows of the same moment, which it includes.
+    summed = rows.groupBy("at").agg(*[F.sum(a).cast("long").alias(a) for a in amounts]).select(
+        "at", F.lit(0).alias("mark"), F.lit(None).cast(windows.schema["id"].dataType).alias("id"), F.lit(0).alias("sign"), *amounts)
+    first, *others = amounts
+    totals = running_sum(summed.unionByName(marks), [], ["at", "mark"], first, f"{first}_upto", None,
+                         more={f"{a}_upto": a for a in others})
+    return totals.where("mark = 1").groupBy("id").agg(*[F.sum(F.col("sign") * F.col(f"{a}_upto")).alias(a) for a in amounts])

@@ -22,7 +22,7 @@ SHARED_STEPS = {
 
 STANDALONE = ("churn_label_audit", "total_charges_coercion", "class_balance", "batch_class_balance",
               "category_churn_rate", "tenure_cohort_churn", "top_failure_coefficients",
-              "tpch_churn_view", "events_daily_psi")
+              "tpch_churn_view", "events_daily_psi", "batch_arrival_lateness", "validate_batch_rows")
 
 
 def reference_sql(name: str) -> str:

@@ -1,16 +1,21 @@
-"""SentencePiece encoding as a best-path search that giant documents run in parallel.
+"""SentencePiece encoding that giant documents run in parallel.
 
-A text is cut into the vocabulary pieces with the largest sum of scores; characters that no
-piece covers become byte pieces, so decoding gives the exact text back. Texts up to
-``chunk_chars`` are encoded where they lie. A longer one is cut into chunks. A piece may reach
-over a chunk's end, so a chunk is first described by a transfer matrix: the best score from
+Texts up to ``chunk_chars`` are encoded where they lie. A longer one is cut into chunks, and what
+one chunk must know of the others depends on how the model was trained.
+
+A model of scored pieces (unigram) stands for the pieces with the largest sum of scores. A piece may
+reach over a chunk's end, so a chunk is first described by a transfer matrix: the best score from
 every offset at which the piece before it may end, to every offset at which its own last
 piece may end in the next chunk. Matrices combine associatively (with maximum for addition
 and addition for multiplication). The combined path fixes where each chunk really begins and
 ends, and then every chunk is encoded on its own.
 
-The model's pieces and scores are used as they are. A model trained by pair merging is
-searched for its best-scoring path too, which need not be the cut that merging would give.
+A model of merges (BPE) stands for what its merges give in their order, which is not the best sum.
+No merge joins two characters that stand side by side in no piece, such as a letter and the blank
+after it. So a chunk's state is a single place, its first such cut: from there to the next
+chunk's cut, the ids are those that the whole text would get.
+
+Characters that no piece covers become byte pieces, so decoding gives the exact text back.
 """
 
 from __future__ import annotations
@@ -21,14 +26,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_CHARS = 32_768
 MODEL_FILE = "piece_bpe_32k.model"
-# Fields appended to a stored model: best-path search in place of merging, and no changes to
-# the text (no blank put in front, none removed).
-_BEST_PATH = b"\x12\x02\x18\x01" + b"\x1a\x04\x18\x00\x20\x00"
+# Fields appended to a stored model: no changes to the text (no blank put in front, none removed),
+# and best-path search in place of merging.
+_AS_IS = b"\x1a\x04\x18\x00\x20\x00"
+_BEST_PATH = b"\x12\x02\x18\x01" + _AS_IS
 # What an uncovered character costs below the lowest score, as in the SentencePiece library.
 _UNKNOWN_COST = 10.0
 _MARK = "▁"
@@ -44,11 +50,18 @@ def read_model(path: str | None = None) -> bytes:
 
 
 class PieceCodec:
-    """Encodes and decodes single texts, and describes chunks of long ones."""
+    """Encodes and decodes single texts, and describes chunks of long ones.
 
-    def __init__(self, model: bytes) -> None:
-        self.library = sentencepiece.SentencePieceProcessor(model_proto=model + _BEST_PATH)
+    ``merges`` tells that the model was trained by merging; by default its scores do, which are then the
+    merges' whole numbers.
+    """
+
+    def __init__(self, model: bytes, merges: bool | None = None) -> None:
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=model + _AS_IS)
         size = self.library.get_piece_size()
+        self.merges = all(self.library.get_score(i).is_integer() for i in range(size)) if merges is None else merges
+        if not self.merges:
+            self.library = sentencepiece.SentencePieceProcessor(model_proto=model + _BEST_PATH)
         self.bytes_of, self.byte_ids, self.scores, self.pieces = [], {}, {}, {}
         for i in range(size):
             piece = self.library.id_to_piece(i)
@@ -114,6 +127,8 @@ class PieceCodec:
             for part in rest:
                 ids += self._as_bytes(_MARK) + self.segment(part)
             return ids
+        if self.merges:
+            return self.library.encode(text)
         ids, blocks, start = [], [], 0
         while start < len(text):
             end = self._sure_cut(text, start + _BLOCK)
@@ -192,16 +207,17 @@ def _small(batch: pd.Series, rows: int = 256) -> Iterator[pd.Series]:
 
 
 def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text",
-                 chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+                 chunk_chars: int = CHUNK_CHARS, merges: bool | None = None) -> DataFrame:
     """``docs`` as a column ``row`` (all its columns) with ``token_ids``.
 
-    A null text gives null, an empty one no ids. Rows may repeat.
+    A null text gives null, an empty one no ids. Rows may repeat. ``merges`` is as in :class:`PieceCodec`.
     """
+    merges = PieceCodec(model, merges).merges
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("array<int>")
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = PieceCodec(shared.value)
+        codec = PieceCodec(shared.value, merges)
         for texts in batches:
             for part in _small(texts):
                 yield pd.Series([None if t is None else np.array(codec.encode(t), dtype=np.int32) for t in part],
@@ -211,14 +227,53 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text",
     long = F.coalesce(F.length(F.col("row")[text_col]) > chunk_chars, F.lit(False))
     short = rows.where(~long).withColumn("token_ids", whole(F.col("row")[text_col]))
     giant = rows.where(long).withColumns({c: F.xxhash64(F.lit(c), F.col("row")[text_col]) for c in ("key1", "key2")})
-    encoded = _encode_giants(giant.select("key1", "key2", F.col("row")[text_col].alias("text"))
-                             .dropDuplicates(["key1", "key2"]), shared, chunk_chars)
+    encode_giants = _encode_merged_giants if merges else _encode_giants
+    encoded = encode_giants(giant.select("key1", "key2", F.col("row")[text_col].alias("text"))
+                            .dropDuplicates(["key1", "key2"]), shared, chunk_chars)
     return short.unionByName(giant.join(encoded, ["key1", "key2"]).select("row", "token_ids"))
 
 
+def _joined_ids() -> Column:
+    return F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("chunk", "ids"))), lambda p: p["ids"])).alias("token_ids")
+
+
+def _encode_merged_giants(texts: DataFrame, shared, chunk_chars: int) -> DataFrame:
+    """Ids of each text (key1, key2, text) by merging, between the first sure cuts of its chunks.
+
+    A chunk without a sure cut belongs to the one before it.
+    """
+    @F.pandas_udf("int")
+    def first_cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        codec = PieceCodec(shared.value, True)
+        for parts in batches:
+            cuts = [codec._sure_cut(part, 1) for part in parts]
+            yield pd.Series([cut if cut < len(part) else None for cut, part in zip(cuts, parts)], dtype="Int32")
+
+    lines = texts.select("key1", "key2", F.concat(F.lit(" "), "text").alias("line"))
+    starts = F.sequence(F.lit(chunk_chars), F.greatest(F.length("line"), F.lit(chunk_chars)), F.lit(chunk_chars))
+    cuts = (lines.select("key1", "key2", "line", F.explode(starts).alias("start"))
+            .select("key1", "key2", "start", F.expr(f"substring(line, start + 1, {chunk_chars})").alias("part"))
+            .repartition("key1", "key2", "start").select("key1", "key2", (F.col("start") + first_cut("part")).alias("cut"))
+            .groupBy("key1", "key2").agg(F.sort_array(F.collect_list("cut")).alias("cuts")))
+    ends = F.concat(F.col("cuts"), F.array(F.length("line")))
+
+    @F.pandas_udf("array<int>")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        codec = PieceCodec(shared.value, True)
+        for parts in batches:
+            yield pd.Series([np.array(codec.segment(part), dtype=np.int32) for part in parts], dtype=object)
+
+    return (lines.join(cuts, ["key1", "key2"])
+            .select("key1", "key2", "line", F.posexplode(F.arrays_zip(
+                F.concat(F.array(F.lit(0)), F.col("cuts")).alias("begin"), ends.alias("end"))).alias("chunk", "at"))
+            .select("key1", "key2", "chunk", F.expr("substring(line, at.begin + 1, at.end - at.begin)").alias("part"))
+            .repartition("key1", "key2", "chunk").select("key1", "key2", "chunk", encode("part").alias("ids"))
+            .groupBy("key1", "key2").agg(_joined_ids()))
+
+
 def _encode_giants(texts: DataFrame, shared, chunk_chars: int) -> DataFrame:
     """Ids of each text (key1, key2, text), found chunk by chunk."""
-    reach = PieceCodec(shared.value).reach
+    reach = PieceCodec(shared.value, False).reach
     line = F.concat(F.lit(" "), "text")
     starts = F.sequence(F.lit(0), F.length("text"), F.lit(chunk_chars))
     chunks = (texts.select("key1", "key2", line.alias("line"), F.posexplode(starts).alias("chunk", "start"))
@@ -227,7 +282,7 @@ def _encode_giants(texts: DataFrame, shared, chunk_chars: int) -> DataFrame:
 
     @F.pandas_udf("array<double>")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = PieceCodec(shared.value)
+        codec = PieceCodec(shared.value, False)
         for parts in batches:
             yield pd.Series([codec.transfer(t, min(len(t), chunk_chars)).ravel() for t in parts], dtype=object)
 
@@ -243,15 +298,14 @@ def _encode_giants(texts: DataFrame, shared, chunk_chars: int) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def trace(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        codec = PieceCodec(shared.value)
+        codec = PieceCodec(shared.value, False)
         for parts in batches:
             yield pd.Series([np.array(codec.segment(t[b:min(len(t), chunk_chars) + e]), dtype=np.int32)
                              for t, b, e in zip(*parts)], dtype=object)
 
     return (chunks.join(bounds, ["key1", "key2", "chunk"])
             .select("key1", "key2", "chunk", trace("text", "begin", "end").alias("ids"))
-            .groupBy("key1", "key2").agg(F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
-            .select("key1", "key2", F.flatten("parts.ids").alias("token_ids")))
+            .groupBy("key1", "key2").agg(_joined_ids()))
 
 
 def decode_ids(ids_col, model: bytes, spark):

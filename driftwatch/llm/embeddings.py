@@ -2,10 +2,10 @@
 
 Vectors compare only within their label. Pivots, spread over each label's vectors, cut the
 space into cells: a vector is at home in the cell of its nearest pivot. For unit vectors a
-cosine of at least ``threshold`` means a distance of at most ``r``. By the triangle inequality
-a vector can only link into another cell when its distance to that cell's pivot exceeds the
-distance to its own by ``2r`` at most, so it is replicated to just those cells. Every cell then
-joins its own vectors with all that came to it, independently of the others.
+cosine of at least ``threshold`` means a distance of at most ``r``. A link into another cell crosses
+the plane halfway between the two pivots, so by the triangle inequality the vector lies within ``r`` of that
+plane, and it is replicated to just those cells. Every cell then joins its own vectors with all that
+came to it, independently of the others.
 
 Copies are joined as one vector. A cell with very many vectors is dealt out in blocks.
 """
@@ -49,6 +49,18 @@ def _pivots(vectors: DataFrame) -> dict[tuple[int, int], np.ndarray]:
     return {key: _units(rows["embedding"]) for key, rows in picked.groupby(["label", "width"])}
 
 
+def reachable_cells(units: np.ndarray, centres: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest pivot, and a table of the cells that hold vectors within ``radius`` of it.
+
+    With squared distances ``a`` to its own pivot and ``b`` to another, and the pivots ``p`` apart, a
+    vector lies ``(b - a) / 2p`` from the plane between them.
+    """
+    away = 2 - 2 * units @ centres.T
+    nearest = away.argmin(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+    return nearest, away - away.min(axis=1, keepdims=True) <= 2 * radius * apart[nearest] + 1e-9
+
+
 def _cells(vectors: DataFrame, pivots: dict[tuple[int, int], np.ndarray], radius: float) -> DataFrame:
     """Every vector in its home cell and in each other cell that it may link into."""
     def place(batches):
@@ -58,10 +70,8 @@ def _cells(vectors: DataFrame, pivots: dict[tuple[int, int], np.ndarray], radius
                 if centres is None:
                     yield rows.assign(cell=0, home=True)
                     continue
-                away = np.sqrt(np.maximum(2 - 2 * _units(rows["embedding"]) @ centres.T, 0))
-                nearest = away.argmin(axis=1)
-                limit = away.min(axis=1) + 2 * radius + 1e-9
-                at, cell = np.nonzero(away <= limit[:, None])
+                nearest, reached = reachable_cells(_units(rows["embedding"]), centres, radius)
+                at, cell = np.nonzero(reached)
                 yield rows.iloc[at].assign(cell=cell, home=cell == nearest[at])
 
     return vectors.mapInPandas(place, vectors._jdf.schema().toDDL() + ", cell int, home boolean")

@@ -27,3 +27,15 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert [found[i]["component_id"] for i in range(190)] == component.tolist()
     for i in [*range(1000, 1006), 2000]:
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True)
+
+
+def test_vectors_go_to_few_cells_and_miss_no_partner():
+    rng = np.random.default_rng(2)
+    units = rng.normal(size=(3000, 32))
+    units[1500:] = units[:1500] + rng.normal(size=(1500, 32)) * 0.03
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    radius = np.sqrt(2 - 2 * 0.98)
+    nearest, reached = embeddings.reachable_cells(units, units[rng.choice(3000, 128, replace=False)], radius)
+    a, b = np.nonzero(units @ units.T >= 0.98)
+    assert len(a) > 5000 and reached[a, nearest[b]].all()
+    assert reached.mean() < 0.6

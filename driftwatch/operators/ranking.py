@@ -100,22 +100,24 @@ def row_hash(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
     return F.xxhash64(*[F.col(c) for c in df.columns if c not in exclude])
 
 
-def totals_in_windows(rows: DataFrame, windows: DataFrame, amounts: list[str]) -> DataFrame:
-    """``(id, amounts...)``: for each window the sums over the rows with ``start < at <= end``.
+def totals_in_windows(rows: DataFrame, windows: DataFrame, amounts: list[str], by: tuple[str, ...] = ()) -> DataFrame:
+    """``(by..., id, amounts...)``: for each window the sums over the rows with ``start < at <= end``.
 
-    ``rows`` has a number ``at`` and the amounts; ``windows`` has ``id``, ``start`` and ``end``. A window's sum is
+    ``rows`` has a number ``at`` and the amounts; ``windows`` has ``id``, ``start`` and ``end``. Both have the
+    columns ``by``, without nulls, and only rows that are equal in them count. A window's sum is
     the running total at its end less that at its start, so windows may overlap as they like: no
     row meets a window, and a row counts once however many windows hold it. Empty windows give 0.
     """
     zeros = [F.lit(0).cast("long").alias(a) for a in amounts]
     edges = F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(-1).alias("sign")),
                               F.struct(F.col("end").alias("at"), F.lit(1).alias("sign"))))
-    marks = (windows.select("id", edges.alias("e"))
-             .select("e.at", F.lit(1).alias("mark"), "id", "e.sign", *zeros))
+    marks = (windows.select(*by, "id", edges.alias("e"))
+             .select(*by, "e.at", F.lit(1).alias("mark"), "id", "e.sign", *zeros))
     # A window's edge comes after the rows of the same moment, which it includes.
-    summed = rows.groupBy("at").agg(*[F.sum(a).cast("long").alias(a) for a in amounts]).select(
-        "at", F.lit(0).alias("mark"), F.lit(None).cast(windows.schema["id"].dataType).alias("id"), F.lit(0).alias("sign"), *amounts)
+    summed = rows.groupBy(*by, "at").agg(*[F.sum(a).cast("long").alias(a) for a in amounts]).select(
+        *by, "at", F.lit(0).alias("mark"), F.lit(None).cast(windows.schema["id"].dataType).alias("id"), F.lit(0).alias("sign"), *amounts)
     first, *others = amounts
-    totals = running_sum(summed.unionByName(marks), [], ["at", "mark"], first, f"{first}_upto", None,
+    totals = running_sum(summed.unionByName(marks), list(by), ["at", "mark"], first, f"{first}_upto", None,
                          more={f"{a}_upto": a for a in others})
-    return totals.where("mark = 1").groupBy("id").agg(*[F.sum(F.col("sign") * F.col(f"{a}_upto")).alias(a) for a in amounts])
+    return (totals.where("mark = 1").groupBy(*by, "id")
+            .agg(*[F.sum(F.col("sign") * F.col(f"{a}_upto")).alias(a) for a in amounts]))

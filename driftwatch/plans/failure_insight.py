@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwatch.functions.statistics import safe_divide
 from driftwatch.operators import evaluate as ev
 from driftwatch.operators.failure import INTERCEPT
-from driftwatch.operators.ranking import totals_in_windows
+from driftwatch.operators.ranking import running_sum, totals_in_windows
 from driftwatch.plans import churn_drift
-from driftwatch.plans.churn_evaluation import BASELINE_ACCURACY, DROP_THRESHOLD
+from driftwatch.plans.churn_evaluation import BASELINE_ACCURACY, DROP_THRESHOLD, RISK_THRESHOLD, performance_drop
 from driftwatch.session import fresh_path
 from driftwatch.sources.sinks import write_and_read
 from driftwatch.sources.tables import read_table
@@ -25,6 +26,56 @@ def drift_alerts(spark: SparkSession, data_dir: str, psi: float = 0.2, ks_p: flo
             .select("batch_id", "feature", "a.*"))
 
 
+def incidents(alerts: DataFrame, batches: DataFrame) -> DataFrame:
+    """Runs of successive batches in which a feature has an alert, as one row each.
+
+    ``alerts`` has a row (batch_id, feature, psi) for each alert, ``batches`` (batch_id, created_at) for each batch.
+    Within a run, a batch's place among all batches and among the feature's alerts grow alike,
+    so their difference names the run.
+    """
+    order = running_sum(batches.select("batch_id", "created_at"), [], ["created_at", "batch_id"], cum_col="place", total_col="last")
+    placed = alerts.select("batch_id", "feature", "psi").join(order, "batch_id")
+    runs = running_sum(placed, ["feature"], ["place"], cum_col="nth", total_col=None)
+    batch = F.struct("place", "batch_id", "created_at")
+    return (runs.groupBy("feature", (F.col("place") - F.col("nth")).alias("run"))
+            .agg(F.min(batch).alias("first"), F.max(batch).alias("final"), F.count("*").alias("n_batches"),
+                 F.max("psi").alias("max_psi"), F.max("last").alias("last"))
+            .select("feature", F.col("first.batch_id").alias("first_batch_id"), F.col("final.batch_id").alias("last_batch_id"),
+                    F.col("first.created_at").alias("started_at"), F.col("final.created_at").alias("ended_at"),
+                    "n_batches", "max_psi", (F.col("final.place") == F.col("last")).alias("ongoing")))
+
+
+def drift_incidents(spark: SparkSession, data_dir: str, psi: float = 0.2) -> DataFrame:
+    """Each feature's unbroken runs of batches with a PSI above ``psi``; ``ongoing`` if the latest batch belongs to it."""
+    batches = read_table(spark, data_dir, "batch_meta").join(
+        read_table(spark, data_dir, "batch_rows").select("batch_id").distinct(), "batch_id", "left_semi")
+    return incidents(churn_drift.stored_report(spark, data_dir).where(F.col("psi") > psi), batches)
+
+
+def alert_policy_comparison(spark: SparkSession, data_dir: str, psi: float = 0.2, risk: float = RISK_THRESHOLD,
+                            probability: float = 0.5, drop_threshold: float = DROP_THRESHOLD) -> DataFrame:
+    """How well three ways of alerting find the batches on which the churn model lost accuracy.
+
+    ``feature_psi`` flags a batch for any single feature's PSI, ``drift_risk`` for its overall drift and
+    ``failure_model`` for its predicted failure. Only batches with labeled scores can be judged.
+    """
+    highest = churn_drift.stored_report(spark, data_dir).groupBy("batch_id").agg(F.max("psi").alias("psi"))
+    batches = (performance_drop(spark, data_dir).join(highest, "batch_id", "left")
+               .join(churn_drift.predict_batch_failure(spark, data_dir), "batch_id", "left"))
+    policies = {"feature_psi": F.col("psi") > psi, "drift_risk": F.col("drift_risk_score") >= risk,
+                "failure_model": F.col("failure_probability") >= probability}
+    degraded = F.col("performance_drop") >= drop_threshold
+    counts = batches.agg(F.count("*").alias("n"), F.count_if(degraded).alias("n_degraded"), *[
+        F.struct(F.count_if(flag).alias("flagged"), F.count_if(flag & degraded).alias("found")).alias(name)
+        for name, flag in policies.items()])
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("policy"), F.col(name).alias("c")) for name in policies])).alias("p")
+    flagged, found = F.col("p.c.flagged"), F.col("p.c.found")
+    return counts.select("n", "n_degraded", each).select(
+        "p.policy", "n", flagged.alias("n_flagged"), (flagged - found).alias("n_false_alarms"),
+        (F.col("n_degraded") - found).alias("n_missed"), safe_divide(found, flagged).alias("precision"),
+        safe_divide(found, F.col("n_degraded")).alias("recall"))
+
+
 def explain_failure_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each metric moves a batch's log-odds of failure against a batch with average metrics.
 

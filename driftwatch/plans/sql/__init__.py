@@ -17,6 +17,7 @@ SHARED_STEPS = {
     "feature_stats": "churn_prepared", "ks_statistic": "churn_prepared",
     "classification_metrics_by_batch": "labeled_scores", "roc_auc_by_batch": "labeled_scores",
     "performance_drop": "labeled_scores",
+    "match_delayed_labels": "scored_rows", "estimate_batch_accuracy": "scored_rows", "find_weak_segments": "scored_rows",
     "correlation_matrix": "correlation_pairs", "target_correlation": "correlation_pairs",
 }
 

@@ -1,55 +1,84 @@
 """Removal of repeated runs of lines across documents.
 
-Every document is a sequence of line identities. A maximal repeated run is one that occurs more
-than once and can't be made longer without losing an occurrence. Of those with enough characters
-all but the first occurrence are deleted.
-
-Such runs can be of any length, but need not be compared at full length: each of them is covered
-by its shortest parts that have enough characters themselves. One part starts at each line and
-goes on until it has enough, another ends at each line and starts as late as it can. Where a part
-begins and ends depends on nothing but its own lines, so copies of a run have the same parts, and
-a part that occurred before lies in a run that did. Lines that occur once are settled at the
-start; no repeated run holds them.
+Every document is a sequence of line identities, and every line starts a suffix of its document. The
+suffixes are sorted by prefix doubling: first by one line, then by two, by four and so on, each time by
+the ranks of the two halves. Only suffixes that share their first lines with another go on, so the work
+shrinks from step to step.
+
+Suffixes that begin with the same run of lines are neighbours in that order; they form an interval with
+the run as their common prefix. All members but the first in the order of documents are later copies,
+and there the run is deleted. A maximal repeated run, one that can't be made longer without losing an
+occurrence, may be of any length, but need not be sorted at full length: it is covered by its shortest
+parts that have enough characters themselves. One part starts at each line and goes on until it has
+enough, another ends at each line and starts as late as it can. Where a part begins and ends depends on
+nothing but its own lines, so copies of a run have the same parts, and a part that occurred before lies
+in a run that did.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwatch.llm.common import durable, packed
+from driftwatch.operators.ranking import running_sum
 
 MIN_CHARS = 40
 
 
 def _lines(rows: DataFrame, text: Column) -> DataFrame:
-    """One row per line that isn't blank: its place among those lines."""
+    """One row per line that isn't blank: its place among those lines, and its identity in two halves."""
     lines = F.transform(F.split(text, "\n"), lambda line: F.struct(
-        F.xxhash64(line).alias("name1"), F.xxhash64(F.lit("line"), line).alias("name2"),
+        F.xxhash64(line).alias("half1"), F.xxhash64(F.lit("line"), line).alias("half2"),
         F.length(F.trim(line)).alias("chars")))
     return rows.select("doc", F.posexplode(F.filter(lines, lambda x: x["chars"] > 0)).alias("place", "x")).select(
         "doc", "place", "x.*")
 
 
+def _ranked(runs: DataFrame) -> DataFrame:
+    """The runs that occur more than once, with a rank in the order of their halves; equal runs rank equal."""
+    halves = ["half1", "half2"]
+    again = runs.groupBy(*halves).agg(F.count("*").alias("times")).where("times > 1")
+    ranks = running_sum(again, [], halves, "times", "rank", None).drop("times")
+    return runs.join(ranks, halves).select("doc", "place", "chars", "rank")
+
+
+def suffix_ranks(lines: DataFrame, min_chars: int) -> list[DataFrame]:
+    """Ranks of the suffixes by their first 1, 2, 4, ... lines: ``doc``, ``place``, ``chars`` and ``rank``.
+
+    Each table holds the suffixes that share so many lines with another. ``chars`` counts the characters
+    of these lines. Runs of which both halves have ``min_chars`` characters lie in no shortest
+    part and are left out, so the last table, an empty one, comes after a few steps.
+    """
+    levels = [durable(_ranked(lines).distinct())]
+    while not levels[-1].isEmpty():
+        half = levels[-1]
+        after = half.select("doc", (F.col("place") - 2 ** (len(levels) - 1)).alias("place"),
+                            F.col("chars").alias("chars2"), F.col("rank").alias("half2"))
+        longer = half.withColumnRenamed("rank", "half1").join(after, ["doc", "place"]).where(F.least("chars", "chars2") < min_chars)
+        levels.append(durable(_ranked(longer.withColumn("chars", F.col("chars") + F.col("chars2")))))
+    return levels
+
+
 def _shortest_parts(lines: DataFrame, min_chars: int) -> DataFrame:
     """Runs of neighbouring lines with ``min_chars`` characters that lose them without their last
-    or without their first line: ``doc``, places ``start`` and ``stop``, and two hashes."""
+    or without their first line: ``doc`` and the places ``start`` and ``stop``."""
     doc = Window.partitionBy("doc")
     lines = lines.withColumn("end", F.sum("chars").over(doc.orderBy("place"))).withColumn("begin", F.col("end") - F.col("chars"))
     # A line has a character at least, so these frames hold min_chars lines at most.
     from_here = doc.orderBy("begin").rangeBetween(0, max(min_chars, 1) - 1)
     up_to_here = doc.orderBy("end").rangeBetween(1 - max(min_chars, 1), 0)
-    run = F.struct("place", "begin", "end", "name1", "name2")
-    parts = lines.select("doc", "chars", F.collect_list(run).over(from_here).alias("ahead"),
-                         F.collect_list(run).over(up_to_here).alias("behind"))
-    size = lambda part: F.element_at(part, -1)["end"] - F.element_at(part, 1)["begin"]
-    whole = lambda part: F.element_at(part, -1)["place"] - F.element_at(part, 1)["place"] == F.size(part) - 1
-    # A part that is shortest from both sides is taken once.
-    found = F.array(F.when(size("ahead") >= min_chars, F.col("ahead")),
-                    F.when(size("behind") - F.col("chars") >= min_chars, F.col("behind")))
-    return (parts.select("doc", F.explode(found).alias("part")).where(F.col("part").isNotNull() & whole("part"))
-            .select("doc", F.element_at("part", 1)["place"].alias("start"), F.element_at("part", -1)["place"].alias("stop"),
-                    F.xxhash64("part.name1").alias("name1"), F.xxhash64("part.name2").alias("name2")))
+    parts = lines.select("doc", "place", "begin", "end", F.last(F.struct("place", "end")).over(from_here).alias("last"),
+                         F.first(F.struct("place", "begin")).over(up_to_here).alias("first"))
+    # A part that is shortest from both sides is found twice.
+    found = F.array(
+        F.when(F.col("last.end") - F.col("begin") >= min_chars, F.struct(
+            F.col("place").alias("start"), F.col("last.place").alias("stop"), (F.col("last.end") - F.col("begin")).alias("chars"))),
+        F.when(F.col("end") - F.col("first.begin") >= min_chars, F.struct(
+            F.col("first.place").alias("start"), F.col("place").alias("stop"), (F.col("end") - F.col("first.begin")).alias("chars"))))
+    return parts.select("doc", F.explode(found).alias("part")).where("part is not null").select("doc", "part.start", "part.stop")
 
 
 def repeated_lines(rows: DataFrame, text: Column, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -60,13 +89,21 @@ def repeated_lines(rows: DataFrame, text: Column, min_chars: int = MIN_CHARS) ->
     ``min_chars`` characters, so short lines that recur by chance stay. Blank lines neither
     count nor break a run. A line may be returned more than once.
     """
-    lines = _lines(rows, text)
-    names = ["name1", "name2"]
-    again = lines.groupBy(*names).agg(F.count("*").alias("times")).where("times > 1").drop("times")
-    parts = durable(_shortest_parts(lines.join(again, names, "left_semi").distinct(), min_chars))
-    first = (parts.groupBy(*names).agg(F.count("*").alias("times"), F.min(F.struct("doc", "start")).alias("first"))
-             .where("times > 1").drop("times"))
-    return (parts.join(first, names).where(F.struct("doc", "start") > F.col("first"))
+    levels = suffix_ranks(_lines(rows, text), min_chars)
+    ranks = reduce(DataFrame.unionByName, [
+        level.select(F.lit(k).alias("level"), "doc", "place", "rank") for k, level in enumerate(levels)])
+    # The first and the last 2^level lines of a part overlap or meet, so their ranks and its length tell it from others.
+    size = F.col("stop") - F.col("start") + 1
+    parts = _shortest_parts(levels[0], min_chars).select("doc", "start", "stop", size.alias("size"), (F.length(F.bin(size)) - 1).alias("level"))
+    # A part with a line in it that occurs once has no such ranks and goes.
+    tail = F.expr("stop + 1 - shiftleft(1, level)")
+    parts = (parts.join(ranks.select("level", "doc", F.col("place").alias("start"), F.col("rank").alias("head")), ["level", "doc", "start"])
+             .withColumn("place", tail).join(ranks.withColumnRenamed("rank", "tail"), ["level", "doc", "place"]))
+    parts = durable(parts.select("doc", "start", "stop", "size", "head", "tail"))
+    interval = ["size", "head", "tail"]
+    first = (parts.groupBy(*interval).agg(F.min(F.struct("doc", "start")).alias("first"), F.max(F.struct("doc", "start")).alias("final"))
+             .where("first < final").drop("final"))
+    return (parts.join(first, interval).where(F.struct("doc", "start") > F.col("first"))
             .select("doc", F.explode(F.sequence("start", "stop")).alias("place")))
 
 

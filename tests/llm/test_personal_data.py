@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from driftwatch.llm import personal_data
 
 
@@ -39,6 +41,16 @@ def test_overlaps_are_those_of_all_pairs(spark):
     assert sorted(map(tuple, columns.collect())) == sorted(expected)
 
 
+def test_every_judged_proposal_is_learnt_from(spark):
+    n = 30_000
+    proposals = spark.range(n).select(
+        F.col("id").alias("node"), F.lit(0).alias("kind"), (F.col("id") % 3 == 0).alias("confirmed"),
+        *[F.lit(1.0).alias(f) for f in personal_data._FEATURES if f != "length"], (F.col("id") % 5).cast("double").alias("length"))
+    lessons = personal_data._lessons(proposals).collect()
+    assert sum(r["n"] for r in lessons) == n and sum(r["n"] * r["label"] for r in lessons) == n / 3
+    assert len(lessons) == 5 * 2 * 2
+
+
 def test_a_text_with_very_many_addresses(spark):
     n = 40_000
     docs = spark.createDataFrame([(1, "ab@host.example " * n), (2, "none")], "doc_id long, text string")

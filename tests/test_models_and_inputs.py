@@ -69,3 +69,19 @@ def test_days_do_not_depend_on_the_time_zone(spark, sf0001):
         assert days() == here
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_indicators_score_alike_as_map_and_as_list(spark):
+    from driftwatch.operators.models import churn_features
+    from driftwatch.operators.prepare import Vocabulary
+    vocab = Vocabulary(("color", "size"), (("blue", "green", "red"), ("l", "s")))
+    rows = spark.createDataFrame([(1, "red", "s"), (2, "blue", None), (3, "odd", "l"), (4, "green", "s")], "id int, color string, size string")
+    keys = vocab.keys()
+    expected = {1: [0, 1, 1], 2: [0, 0, 0], 3: [0, 0, 0], 4: [1, 0, 1]}
+    forms = {"indicator_map": None, "indicator_list": keys}
+    for form, given in forms.items():
+        made = rows.select("id", getattr(vocab, form)().alias("indicators"))
+        for names in (keys, keys[::-1]):
+            found = churn_features(made, [], names, keep=["id"], given=given).collect()
+            assert {r["id"]: list(r["flags"]) for r in found} == {
+                i: [v[keys.index(k)] for k in names] for i, v in expected.items()}

@@ -162,8 +162,8 @@ def stream_scores(spark: SparkSession, source: str, root: str, vocabulary: Vocab
 
     def handle(rows: DataFrame, epoch: int) -> None:
         prepared = prepare_customers(rows, vocabulary, keep_columns=["row_id", "batch_id", "arrived_at"],
-                                     unknown_label_null=True)
-        model.score(prepared, keep=["row_id", "batch_id", "arrived_at"]).write.mode("overwrite").parquet(
+                                     unknown_label_null=True, indicators=vocabulary.indicator_list())
+        model.score(prepared, keep=["row_id", "batch_id", "arrived_at"], given=vocabulary.keys()).write.mode("overwrite").parquet(
             _epoch_path(root, "scores", epoch))
 
     _run(spark, source, "batch_rows", root, handle, max_files, available_now, once_per=["row_id"])

@@ -77,11 +77,14 @@ def feature_reliance(model: ChurnModel, rows: DataFrame, vocab: Vocabulary, shuf
     columns. A text column's indicators move together. Without rows of both classes the AUCs are null.
     """
     spark = rows.sparkSession
-    columns = {name: [] for name in vocab.columns} | {name: [name] for name in NUMERIC_FEATURES}
-    for column, _, key in vocab.entries():
-        columns[column].append(key)
-    # Maps can't be grouped, and copies of a row are told apart by grouping, so indicators travel as a list.
     keys = vocab.keys()
+    # A text column's indicators stand side by side: from one place up to another.
+    places_of, start = {}, 0
+    for column, levels in zip(vocab.columns, vocab.levels):
+        places_of[column] = (start, start + len(levels[1:]))
+        start = places_of[column][1]
+    columns = places_of | {name: (0, 0) for name in NUMERIC_FEATURES}
+    # Maps can't be grouped, and copies of a row are told apart by grouping, so indicators travel as a list.
     flat = rows.select("customerID", LABEL, *NUMERIC_FEATURES, F.array(*[F.col("indicators")[k] for k in keys]).alias("flags"))
     order = write_and_read(spark, dense_index(keyed_rows(flat, ["customerID"], seed, "reliance")).select(
         "_idx", LABEL, F.struct(*NUMERIC_FEATURES, "flags").alias("own")), fresh_path(spark, "churn", "shuffled"))
@@ -91,22 +94,22 @@ def feature_reliance(model: ChurnModel, rows: DataFrame, vocab: Vocabulary, shuf
                                  for i, step in enumerate(steps)]))
     donors = order.select(places.alias("to"), F.col("own").alias("other")).select("to.*", "other")
 
-    moved = F.explode(F.array(*[F.struct(F.lit(name).alias("column_name"), F.array(*[F.lit(k) for k in held]).cast("array<string>").alias("held"))
-                                for name, held in columns.items()]))
+    def move(name: str, start: int, end: int):
+        return F.struct(F.lit(name).alias("column_name"), F.lit(start).alias("start"), F.lit(end).alias("end"))
+
+    moved = F.explode(F.array(*[move(name, *held) for name, held in columns.items()]))
     pairs = order.join(donors, "_idx").select("shuffle", LABEL, "own", "other", moved.alias("moved"))
     # The untouched rows are scored in the same way, as shuffle -1 of no column.
-    untouched = order.select(F.lit(-1).alias("shuffle"), LABEL, "own", F.col("own").alias("other"),
-                             F.struct(F.lit("").alias("column_name"), F.array().cast("array<string>").alias("held")).alias("moved"))
+    untouched = order.select(F.lit(-1).alias("shuffle"), LABEL, "own", F.col("own").alias("other"), move("", 0, 0).alias("moved"))
     both = pairs.unionByName(untouched)
-
-    def value(name, own, other):
-        return F.when(F.array_contains("moved.held", name), other).otherwise(own)
-
+    flags = F.concat(F.slice("own.flags", F.lit(1), F.col("moved.start")),
+                     F.slice("other.flags", F.col("moved.start") + 1, F.col("moved.end") - F.col("moved.start")),
+                     F.slice("own.flags", F.col("moved.end") + 1, F.lit(len(keys))))
     mixed = both.select(
-        "shuffle", "moved.column_name", LABEL, *[value(f, F.col(f"own.{f}"), F.col(f"other.{f}")).alias(f) for f in NUMERIC_FEATURES],
-        F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[
-            value(k, F.col("own.flags")[i], F.col("other.flags")[i]) for i, k in enumerate(keys)])).alias("indicators"))
-    scored = model.score(mixed, keep=["shuffle", "column_name", LABEL])
+        "shuffle", "moved.column_name", LABEL,
+        *[F.when(F.col("moved.column_name") == f, F.col(f"other.{f}")).otherwise(F.col(f"own.{f}")).alias(f) for f in NUMERIC_FEATURES],
+        flags.alias("indicators"))
+    scored = model.score(mixed, keep=["shuffle", "column_name", LABEL], given=keys)
     aucs = write_and_read(spark, ev.roc_auc(scored, ["shuffle", "column_name"], label=LABEL, score="probability"),
                           fresh_path(spark, "churn", "shuffled_auc"))
     whole = next((r["auc"] for r in aucs.where("shuffle = -1").collect()), None)

@@ -22,7 +22,8 @@ def arriving(spark, sf0001, tmp_path):
     """A data folder whose batches arrive in two parts; ``add_rest`` brings the second."""
     for name in TABLES:
         if name != "batch_rows":
-            shutil.copy(f"{sf0001}/{name}.parquet", tmp_path)
+            # Without the permissions of the original, which may be read-only.
+            shutil.copyfile(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
     rows = read_table(spark, sf0001, "batch_rows")
     late = F.substring(F.md5("batch_id"), 1, 1) < "8"
     both = (F.col("row_id") % 3 == 0) & ~late

@@ -23,19 +23,20 @@ TREE_COUNTS = (10, 20)
 
 
 def cross_validate(rows: DataFrame, keys: list[str], folds: int = 3, depths: tuple[int, ...] = DEPTHS,
-                   tree_counts: tuple[int, ...] = TREE_COUNTS, seed: int = 42) -> DataFrame:
+                   tree_counts: tuple[int, ...] = TREE_COUNTS, seed: int = 42, given: list[str] | None = None) -> DataFrame:
     """``(fold, max_depth, n_trees, auc)``: how well models of the other folds' rows rank those of each fold.
 
     Rows with one ``customerID`` share a fold, so a model never meets a copy of a row that it is
     judged on. One fit with the most trees serves all smaller tree counts. ``auc`` is null where a fold
-    has one class only; a fold that holds all rows or none is left out.
+    has one class only; a fold that holds all rows or none is left out. With ``given``, ``indicators`` is an
+    array of the indicators of these names instead of a map.
     """
     spark = rows.sparkSession
     rows = write_and_read(spark, rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "customerID"), F.lit(folds)).cast("int")),
                           fresh_path(spark, "churn", "folds"))
     filled = [r["fold"] for r in rows.select("fold").distinct().collect()]
-    scored = [ChurnModel.fit(rows.where(F.col("fold") != fold), NUMERIC_FEATURES, keys, max_iter=max(tree_counts), max_depth=depth)
-              .score_by_size(rows.where(F.col("fold") == fold), ["fold", LABEL], list(tree_counts))
+    scored = [ChurnModel.fit(rows.where(F.col("fold") != fold), NUMERIC_FEATURES, keys, max_iter=max(tree_counts), max_depth=depth, given=given)
+              .score_by_size(rows.where(F.col("fold") == fold), ["fold", LABEL], list(tree_counts), given)
               .withColumn("max_depth", F.lit(depth))
               for fold in sorted(filled) for depth in depths if len(filled) > 1]
     if not scored:
@@ -54,16 +55,17 @@ def tune_churn_model(spark: SparkSession, data_dir: str, folds: int = 3) -> Data
     Equal settings are decided by fewer trees, then by the smaller depth. The model fitted with the chosen
     ones on the whole train split is saved with them, apart from the model in use.
     """
-    vocab, splits = customer_splits(spark, data_dir)
+    vocab, splits = customer_splits(spark, data_dir, listed=True)
+    keys = vocab.keys()
     train = splits.where(F.col("split") == "train")
-    means = {(r["max_depth"], r["n_trees"]): r["auc"] for r in cross_validate(train, vocab.keys(), folds)
+    means = {(r["max_depth"], r["n_trees"]): r["auc"] for r in cross_validate(train, keys, folds, given=keys)
              .groupBy("max_depth", "n_trees").agg(F.avg("auc").alias("auc")).collect()}
     settings = [(depth, trees) for trees in sorted(TREE_COUNTS) for depth in sorted(DEPTHS)]
     best = max(settings, key=lambda s: -1.0 if means.get(s) is None else means[s])
     table = spark.createDataFrame([(*s, means.get(s), s == best) for s in settings],
                                   "max_depth int, n_trees int, mean_auc double, chosen boolean")
     path = next_version(spark, tuned_model_path(spark, data_dir))
-    ChurnModel.fit(train, NUMERIC_FEATURES, vocab.keys(), max_iter=best[1], max_depth=best[0]).save(spark, path)
+    ChurnModel.fit(train, NUMERIC_FEATURES, keys, max_iter=best[1], max_depth=best[0], given=keys).save(spark, path)
     table = write_and_read(spark, table, f"{path}/settings")
     publish(spark, path)
     return table

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from driftwatch.operators import prepare, ranking, sampling
-from driftwatch.plans import simulation
+from driftwatch.plans import modeling, simulation
 
 
 def _ranked_columns(monkeypatch, module):
@@ -35,3 +35,8 @@ def test_draws_rank_keys_only(spark, sf0001, monkeypatch):
     drawn = simulation.bootstrap_batches(spark, sf0001, n_batches=3, batch_size=20)
     assert drawn.groupBy("batch_id").count().collect() and drawn.count() == 60
     assert seen == [{"_u", "_h", "_copy", "_row"}]
+
+
+def test_roundtrip_scores_rows_in_one_pass(spark, sf0001):
+    plan = modeling.model_roundtrip(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan

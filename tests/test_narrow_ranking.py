@@ -37,6 +37,13 @@ def test_draws_rank_keys_only(spark, sf0001, monkeypatch):
     assert seen == [{"_u", "_h", "_copy", "_row"}]
 
 
+def test_retraining_ranks_times_and_ids_only(spark, sf0001, monkeypatch):
+    modeling.train_churn_model(spark, sf0001)
+    seen = _ranked_columns(monkeypatch, modeling)
+    assert modeling.retrain_churn_model(spark, sf0001).count() == 2
+    assert seen == [{"arrived_at", "row_id"}]
+
+
 def test_roundtrip_scores_rows_in_one_pass(spark, sf0001):
     plan = modeling.model_roundtrip(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan

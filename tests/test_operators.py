@@ -124,6 +124,38 @@ def test_downsample_majority_example(spark):
         assert {r["churn"]: r["count"] for r in out.groupBy("churn").count().collect()} == expected
 
 
+def test_downsampling_counts_repeated_and_keyless_rows_one_by_one(spark):
+    rows = ([("a", "same", 0)] * 40 + [("a", None, 0)] * 10 + [("a", "x", None)] * 3 + [("a", "y", 1)] * 5
+            + [("b", "z", 0), ("b", "z", 1), ("b", "z", 1), ("c", "z", None), (None, "z", 0)])
+    df = spark.createDataFrame(rows, "g string, k string, churn int")
+    out = sampling.downsample_majority(df, 0.5, 1, ["g"], ["g", "k"])
+    assert out.columns == ["g", "k", "churn"]
+    found = {(r["g"], r["churn"]): r["count"] for r in out.groupBy("g", "churn").count().collect()}
+    # Rows without a group are left out.
+    assert found == {("a", 0): 30, ("a", None): 3, ("a", 1): 5, ("b", 0): 1, ("b", 1): 1, ("c", None): 1}
+    assert out.where("g = 'a' and churn = 0 and k is null").count() == 10
+    # A share of half a row or less keeps none of the majority.
+    few = sampling.downsample_majority(df.where("g = 'b'"), 3.0, 1, ["g"], ["k"])
+    assert [r["churn"] for r in few.collect()] == [0]
+
+
+def test_perturbed_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            computed.add(len(frame))
+            yield frame
+
+    rows = spark.range(200).selectExpr("if(id < 100, 'labels', 'noise') batch_id", "id draw", "int(id % 4 = 0) churn", "1.0D x")
+    scenarios = spark.createDataFrame([("labels", "label_shift", 0.5), ("noise", "noise_injection", 0.5)],
+                                      "batch_id string, drift_type string, drift_intensity double")
+    out = perturb.perturb_batches(rows.mapInPandas(counted, rows.schema), scenarios, 1, ["x"], ["batch_id", "draw"])
+    assert out.count() == 100 + 25 + 45
+    assert out.agg({"x": "sum"}).first()[0] != 170
+    assert computed.value == 200
+
+
 def test_shift_scale_and_noise(spark):
     df = spark.createDataFrame([(i, 10.0, 10.0) for i in range(4000)], "k long, a double, b double")
     shifted = perturb.shift_features(df, 0.5, 1, ["a", "b"]).collect()
